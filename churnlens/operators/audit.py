@@ -97,8 +97,12 @@ def _day_row(flag: int):
 def daily_usage_audit(subs: DataFrame, usage: DataFrame, churn: DataFrame,
                       calendar: DataFrame, lead_months: int = 1,
                       since: _dt.date = SINCE, dedupe_churn: bool = False,
-                      ordered: bool = False) -> DataFrame:
-    """The daily usage audit mart (see the module docstring)."""
+                      ordered: bool = False, used_only: bool = False) -> DataFrame:
+    """The daily usage audit mart (see the module docstring).
+
+    ``used_only=True`` emits only the days with product use, once each: exactly
+    the rows that can carry an 'Incorrect ...' label, for violation reports.
+    """
     days = calendar_days(calendar)
     base = (subs.where(F.col("start_date").isNotNull())
             .select("subscription_id", "account_id", "plan_tier", "start_date", "end_date"))
@@ -109,9 +113,10 @@ def daily_usage_audit(subs: DataFrame, usage: DataFrame, churn: DataFrame,
     first = F.greatest(F.add_months(F.trunc("start_date", "month"), -lead_months), F.lit(since))
     spine = F.filter("_days", lambda d: d >= F.col("_first"))
     used = F.coalesce("used_days", empty_date_array())
-    day_rows = F.concat(F.transform(F.array_intersect("_spine", used), _day_row(1)),
-                        F.transform(F.array_except("_spine", used), _day_row(0)))
-    if not dedupe_churn:
+    day_rows = F.transform(F.array_intersect("_spine", used), _day_row(1))
+    if not used_only:
+        day_rows = F.concat(day_rows, F.transform(F.array_except("_spine", used), _day_row(0)))
+    if not dedupe_churn and not used_only:
         # Extra copies for days with several churn rows of the account. Such days
         # are rare, so the per-day membership tests below stay cheap.
         repeats = F.filter(F.coalesce("repeat_days", F.array().cast(

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlens.operators import audit, revenue
+from churnlens.operators import audit, reports, revenue
 from churnlens.session import work_path
 from churnlens.sources.publish import publish
 from churnlens.sources.staging import stage
@@ -91,3 +91,52 @@ def daily_usage_audit_dedup_churn(spark: SparkSession, source_dir: str) -> DataF
     """Daily usage audit with one row per subscription and day, published whole."""
     return publish(daily_usage_audit_frame(spark, source_dir, dedupe_churn=True),
                    warehouse_root(spark), "daily_usage_audit_dedup_churn")
+
+
+# -- reports over the marts --------------------------------------------------------------------
+
+def mrr_movements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month and payment status: accounts, actual revenue and its change."""
+    return reports.mrr_movements(monthly_account_revenue_frame(spark, source_dir))
+
+
+def revenue_gap_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected versus imputed actual revenue per month."""
+    return reports.revenue_gap_by_month(monthly_account_revenue_frame(spark, source_dir))
+
+
+def revenue_gap_by_account(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lifetime expected versus imputed actual revenue per account."""
+    return reports.revenue_gap_by_account(monthly_account_revenue_frame(spark, source_dir))
+
+
+def starts_and_churns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month: kept accounts that started, churned and paid."""
+    return reports.starts_and_churns(monthly_account_revenue_frame(spark, source_dir))
+
+
+def revenue_concentration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month: share of actual revenue from the ten largest accounts."""
+    return reports.revenue_concentration(monthly_account_revenue_frame(spark, source_dir))
+
+
+def cohort_revenue_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net revenue retention of First Payment cohorts."""
+    return reports.cohort_revenue_retention(monthly_account_revenue_frame(spark, source_dir))
+
+
+def mrr_by_plan_tier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Contracted MRR and active subscriptions per month and plan tier."""
+    facts = revenue.subscription_month_facts(*_marts_inputs(spark, source_dir), carry=("plan_tier",))
+    return reports.mrr_by_plan_tier(facts)
+
+
+def usage_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per subscription and violation type: days of use outside contract or after churn."""
+    return reports.usage_violations(
+        audit.daily_usage_audit(*_marts_inputs(spark, source_dir), used_only=True))
+
+
+def usage_status_daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day and usage status: audit rows, subscriptions and accounts."""
+    return reports.usage_status_daily_counts(daily_usage_audit_frame(spark, source_dir))

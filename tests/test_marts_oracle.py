@@ -1,0 +1,34 @@
+"""Marts and their reports against plain-form reference SQL, on small and odd tables."""
+
+import pytest
+
+from churnlens.operators import audit_sql, reports_sql, revenue_sql
+from churnlens.plans import jobs
+from tests.oracle import assert_same
+
+CASES = [
+    (jobs.usage_by_month, revenue_sql.USAGE_BY_MONTH_SQL),
+    (jobs.subscription_month_facts, revenue_sql.SUBSCRIPTION_MONTH_FACTS_SQL),
+    (jobs.subscription_month_actuals, revenue_sql.SUBSCRIPTION_MONTH_ACTUALS_SQL),
+    (jobs.account_month_rollup, revenue_sql.ACCOUNT_MONTH_ROLLUP_SQL),
+    (jobs.monthly_account_revenue, revenue_sql.MONTHLY_ACCOUNT_REVENUE_SQL),
+    (jobs.monthly_account_revenue_refund_once, revenue_sql.MONTHLY_ACCOUNT_REVENUE_REFUND_ONCE_SQL),
+    (jobs.daily_usage_audit, audit_sql.DAILY_USAGE_AUDIT_SQL),
+    (jobs.daily_usage_audit_dedup_churn, audit_sql.DAILY_USAGE_AUDIT_DEDUP_CHURN_SQL),
+    (jobs.mrr_movements, reports_sql.MRR_MOVEMENTS_SQL),
+    (jobs.revenue_gap_by_month, reports_sql.REVENUE_GAP_BY_MONTH_SQL),
+    (jobs.revenue_gap_by_account, reports_sql.REVENUE_GAP_BY_ACCOUNT_SQL),
+    (jobs.starts_and_churns, reports_sql.STARTS_AND_CHURNS_SQL),
+    (jobs.revenue_concentration, reports_sql.REVENUE_CONCENTRATION_SQL),
+    (jobs.cohort_revenue_retention, reports_sql.COHORT_REVENUE_RETENTION_SQL),
+    (jobs.mrr_by_plan_tier, reports_sql.MRR_BY_PLAN_TIER_SQL),
+    (jobs.usage_violations, reports_sql.USAGE_VIOLATIONS_SQL),
+    (jobs.usage_status_daily_counts, reports_sql.USAGE_STATUS_DAILY_COUNTS_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_sql(spark, data_dir, folder, job, sql):
+    src = f"{data_dir}/{folder}"
+    assert_same(job(spark, src), src, sql)
