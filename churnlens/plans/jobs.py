@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlens.operators import audit, reports, revenue
+from churnlens.operators import audit, churn, credits, quality, reports, revenue, support, usage
 from churnlens.session import work_path
 from churnlens.sources.publish import publish
 from churnlens.sources.staging import stage
@@ -140,3 +140,140 @@ def usage_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 def usage_status_daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per day and usage status: audit rows, subscriptions and accounts."""
     return reports.usage_status_daily_counts(daily_usage_audit_frame(spark, source_dir))
+
+
+# -- data quality --------------------------------------------------------------------------------
+
+def duplicate_id_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Id values occurring more than once in the raw accounts, subscriptions,
+    churn events and support tickets."""
+    return quality.duplicate_id_values(
+        {t: read_table(spark, source_dir, t) for t in quality.ID_COLUMNS})
+
+
+def duplicate_usage_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """(usage_id, subscription_id) pairs in more than one usage row."""
+    return quality.duplicate_usage_keys(read_table(spark, source_dir, "feature_usage"))
+
+
+def orphan_churn_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Churn rows whose account has no subscription."""
+    return quality.orphan_churn_accounts(read_table(spark, source_dir, "churn_events"),
+                                         read_table(spark, source_dir, "subscriptions"))
+
+
+def referential_integrity_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orphan rows and values for every id relationship among the raw tables."""
+    names = {t for rel in quality.RELATIONSHIPS for t in (rel[0], rel[2])}
+    return quality.referential_integrity_report({t: read_table(spark, source_dir, t) for t in names})
+
+
+def contract_date_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Subscriptions with missing, unparseable or reversed contract dates."""
+    return quality.contract_date_anomalies(read_table(spark, source_dir, "subscriptions"))
+
+
+def category_value_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw category values that differ from their canonical spelling."""
+    names = {t for t, _ in quality.CATEGORY_COLUMNS}
+    return quality.category_value_audit({t: read_table(spark, source_dir, t) for t in names})
+
+
+def churn_day_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts with more than one churn row on one day."""
+    return quality.churn_day_repeats(staged(spark, source_dir, "churn_events"))
+
+
+# -- usage analytics -----------------------------------------------------------------------------
+
+def current_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged usage reduced to the current version of each record."""
+    return usage.current_usage(staged(spark, source_dir, "feature_usage"))
+
+
+def feature_adoption_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month and feature: active subscriptions and accounts, usage, beta flag."""
+    return usage.feature_adoption_monthly(current_usage(spark, source_dir),
+                                          read_table(spark, source_dir, "subscriptions"))
+
+
+def feature_error_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Error counts and error rate per feature."""
+    return usage.feature_error_rates(current_usage(spark, source_dir))
+
+
+def late_usage_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per usage month: rows, rows landed late and the largest delay."""
+    return usage.late_usage_rows(staged(spark, source_dir, "feature_usage"))
+
+
+def usage_anomaly_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days with usage far above the subscription's own level."""
+    return usage.usage_anomaly_days(current_usage(spark, source_dir))
+
+
+def approx_daily_active_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct active subscriptions and accounts per day."""
+    return usage.approx_daily_active_subscriptions(staged(spark, source_dir, "feature_usage"),
+                                                   read_table(spark, source_dir, "subscriptions"))
+
+
+def approx_usage_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate usage-count quantiles per feature."""
+    return usage.approx_usage_quantiles(current_usage(spark, source_dir))
+
+
+def account_usage_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One profile row per account."""
+    return usage.account_usage_summary(
+        read_table(spark, source_dir, "accounts"), staged(spark, source_dir, "subscriptions"),
+        current_usage(spark, source_dir), read_table(spark, source_dir, "support_tickets"),
+        read_table(spark, source_dir, "churn_events"))
+
+
+# -- support -------------------------------------------------------------------------------------
+
+def support_ticket_sla(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Support service levels per submission month and priority."""
+    return support.support_ticket_sla(staged(spark, source_dir, "support_tickets"))
+
+
+def ticket_backlog_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open support tickets at the end of each calendar day."""
+    return support.ticket_backlog_daily(staged(spark, source_dir, "support_tickets"),
+                                        read_table(spark, source_dir, "calendar"))
+
+
+def tickets_before_churn(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Support activity in the 90 days before each churn event."""
+    return support.tickets_before_churn(staged(spark, source_dir, "churn_events"),
+                                        staged(spark, source_dir, "support_tickets"))
+
+
+# -- compute credits -----------------------------------------------------------------------------
+
+def credit_usage_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily compute credits and query counts."""
+    return credits.credit_usage_daily(read_table(spark, source_dir, "query_log"))
+
+
+def credit_top_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day, the three users who spent the most credits."""
+    return credits.credit_top_users(read_table(spark, source_dir, "query_log"))
+
+
+def credit_by_query_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly credits and elapsed time per query type and warehouse."""
+    return credits.credit_by_query_type(read_table(spark, source_dir, "query_log"))
+
+
+# -- churn ---------------------------------------------------------------------------------------
+
+def churn_reason_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Churn events, accounts and refunds per month and reason."""
+    return churn.churn_reason_summary(staged(spark, source_dir, "churn_events"))
+
+
+def churn_feedback_terms(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Term counts in churn feedback per reason."""
+    return churn.churn_feedback_terms(read_table(spark, source_dir, "churn_events"))

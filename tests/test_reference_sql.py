@@ -1,8 +1,8 @@
-"""Marts and their reports against plain-form reference SQL, on small and odd tables."""
+"""Every query with reference SQL against it, on small and odd tables."""
 
 import pytest
 
-from churnlens.operators import audit_sql, reports_sql, revenue_sql
+from churnlens.operators import audit_sql, churn_sql, credits_sql, quality_sql, reports_sql, revenue_sql, support_sql, usage_sql
 from churnlens.plans import jobs
 from tests.oracle import assert_same
 
@@ -24,6 +24,26 @@ CASES = [
     (jobs.mrr_by_plan_tier, reports_sql.MRR_BY_PLAN_TIER_SQL),
     (jobs.usage_violations, reports_sql.USAGE_VIOLATIONS_SQL),
     (jobs.usage_status_daily_counts, reports_sql.USAGE_STATUS_DAILY_COUNTS_SQL),
+    (jobs.duplicate_id_values, quality_sql.DUPLICATE_ID_VALUES_SQL),
+    (jobs.duplicate_usage_keys, quality_sql.DUPLICATE_USAGE_KEYS_SQL),
+    (jobs.orphan_churn_accounts, quality_sql.ORPHAN_CHURN_ACCOUNTS_SQL),
+    (jobs.referential_integrity_report, quality_sql.REFERENTIAL_INTEGRITY_REPORT_SQL),
+    (jobs.contract_date_anomalies, quality_sql.CONTRACT_DATE_ANOMALIES_SQL),
+    (jobs.category_value_audit, quality_sql.CATEGORY_VALUE_AUDIT_SQL),
+    (jobs.churn_day_repeats, quality_sql.CHURN_DAY_REPEATS_SQL),
+    (jobs.feature_adoption_monthly, usage_sql.FEATURE_ADOPTION_MONTHLY_SQL),
+    (jobs.feature_error_rates, usage_sql.FEATURE_ERROR_RATES_SQL),
+    (jobs.late_usage_rows, usage_sql.LATE_USAGE_ROWS_SQL),
+    (jobs.usage_anomaly_days, usage_sql.USAGE_ANOMALY_DAYS_SQL),
+    (jobs.account_usage_summary, usage_sql.ACCOUNT_USAGE_SUMMARY_SQL),
+    (jobs.support_ticket_sla, support_sql.SUPPORT_TICKET_SLA_SQL),
+    (jobs.ticket_backlog_daily, support_sql.TICKET_BACKLOG_DAILY_SQL),
+    (jobs.tickets_before_churn, support_sql.TICKETS_BEFORE_CHURN_SQL),
+    (jobs.credit_usage_daily, credits_sql.CREDIT_USAGE_DAILY_SQL),
+    (jobs.credit_top_users, credits_sql.CREDIT_TOP_USERS_SQL),
+    (jobs.credit_by_query_type, credits_sql.CREDIT_BY_QUERY_TYPE_SQL),
+    (jobs.churn_reason_summary, churn_sql.CHURN_REASON_SUMMARY_SQL),
+    (jobs.churn_feedback_terms, churn_sql.CHURN_FEEDBACK_TERMS_SQL),
 ]
 
 
