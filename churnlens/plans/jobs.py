@@ -10,15 +10,26 @@ folder (``spark.checkpoint.dir``) and return it read back from there.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlens.operators import audit, churn, credits, quality, reports, revenue, support, usage
+from pyspark.sql import functions as F
+
+from churnlens.operators import (
+    audit, churn, credits, intervals, quality, reports, revenue, support, usage,
+)
 from churnlens.session import work_path
+from churnlens.sources.calendar import build_calendar
 from churnlens.sources.publish import publish
-from churnlens.sources.staging import stage
+from churnlens.sources.staging import quarantine, stage
 from churnlens.sources.tables import read_table
 
 
+_EPOCH = _dt.date(1970, 1, 1)
+_ONE_DAY = _dt.timedelta(days=1)
+
+
 def staged(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return stage(read_table(spark, source_dir, name), name)
 
@@ -277,3 +288,65 @@ def churn_reason_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def churn_feedback_terms(spark: SparkSession, source_dir: str) -> DataFrame:
     """Term counts in churn feedback per reason."""
     return churn.churn_feedback_terms(read_table(spark, source_dir, "churn_events"))
+
+
+# -- staging -------------------------------------------------------------------------------------
+
+def stage_feed(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """Stage one raw feed: publish the staged table and its quarantined date
+    values, and return the staged table."""
+    raw = read_table(spark, source_dir, table)
+    root = warehouse_root(spark)
+    publish(quarantine(raw, table), root, f"stage_{table}_quarantine")
+    return publish(stage(raw, table), root, f"stage_{table}")
+
+
+def stage_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged accounts: signup_date as DATE, bad dates quarantined."""
+    return stage_feed(spark, source_dir, "accounts")
+
+
+def stage_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged subscriptions: contract dates as DATE, bad dates quarantined."""
+    return stage_feed(spark, source_dir, "subscriptions")
+
+
+def stage_feature_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged feature usage: usage_date as DATE, bad dates quarantined."""
+    return stage_feed(spark, source_dir, "feature_usage")
+
+
+def stage_churn_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged churn events: churn_date as DATE, bad dates quarantined."""
+    return stage_feed(spark, source_dir, "churn_events")
+
+
+def stage_support_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged tickets: submission date and closure timestamp typed, bad values quarantined."""
+    return stage_feed(spark, source_dir, "support_tickets")
+
+
+def calendar_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Day calendar generated over the span of the given calendar table."""
+    bounds = read_table(spark, source_dir, "calendar").agg(
+        F.min("cl_date").alias("first"), F.max("cl_date").alias("last")).first()
+    if bounds["first"] is None:
+        return build_calendar(spark, bounds["first"] or _EPOCH, _EPOCH - _ONE_DAY)
+    return build_calendar(spark, bounds["first"], bounds["last"])
+
+
+# -- contract intervals --------------------------------------------------------------------------
+
+def overlapping_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of one account's subscriptions with overlapping contract periods."""
+    return intervals.overlapping_subscriptions(staged(spark, source_dir, "subscriptions"))
+
+
+def renewal_chains(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Subscriptions linked into renewal chains."""
+    return intervals.renewal_chains(spark, staged(spark, source_dir, "subscriptions"))
+
+
+def subscription_survival_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Kaplan-Meier survival of subscriptions by plan tier."""
+    return intervals.subscription_survival_curve(staged(spark, source_dir, "subscriptions"))

@@ -2,8 +2,9 @@
 
 import pytest
 
-from churnlens.operators import audit_sql, churn_sql, credits_sql, quality_sql, reports_sql, revenue_sql, support_sql, usage_sql
+from churnlens.operators import audit_sql, churn_sql, credits_sql, intervals_sql, quality_sql, reports_sql, revenue_sql, support_sql, usage_sql
 from churnlens.plans import jobs
+from churnlens.sources import staging_sql
 from tests.oracle import assert_same
 
 CASES = [
@@ -44,6 +45,14 @@ CASES = [
     (jobs.credit_by_query_type, credits_sql.CREDIT_BY_QUERY_TYPE_SQL),
     (jobs.churn_reason_summary, churn_sql.CHURN_REASON_SUMMARY_SQL),
     (jobs.churn_feedback_terms, churn_sql.CHURN_FEEDBACK_TERMS_SQL),
+    (jobs.stage_accounts, staging_sql.STAGE_ACCOUNTS_SQL),
+    (jobs.stage_subscriptions, staging_sql.STAGE_SUBSCRIPTIONS_SQL),
+    (jobs.stage_feature_usage, staging_sql.STAGE_FEATURE_USAGE_SQL),
+    (jobs.stage_churn_events, staging_sql.STAGE_CHURN_EVENTS_SQL),
+    (jobs.stage_support_tickets, staging_sql.STAGE_SUPPORT_TICKETS_SQL),
+    (jobs.calendar_build, staging_sql.CALENDAR_BUILD_SQL),
+    (jobs.overlapping_subscriptions, intervals_sql.OVERLAPPING_SUBSCRIPTIONS_SQL),
+    (jobs.subscription_survival_curve, intervals_sql.SUBSCRIPTION_SURVIVAL_CURVE_SQL),
 ]
 
 
