@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.functions.dates import OPEN_END
-from churnlens.operators.timeline import calendar_days, empty_date_array
+from churnlens.operators.timeline import calendar_day_list, date_array, empty_date_array
 
 SINCE = _dt.date(2023, 1, 1)
 
@@ -103,7 +103,7 @@ def daily_usage_audit(subs: DataFrame, usage: DataFrame, churn: DataFrame,
     ``used_only=True`` emits only the days with product use, once each: exactly
     the rows that can carry an 'Incorrect ...' label, for violation reports.
     """
-    days = calendar_days(calendar)
+    days = date_array(calendar_day_list(calendar))
     base = (subs.where(F.col("start_date").isNotNull())
             .select("subscription_id", "account_id", "plan_tier", "start_date", "end_date"))
     per_sub = (base
