@@ -32,7 +32,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.functions.dates import OPEN_END
-from churnlens.operators.timeline import calendar_day_list, date_array, empty_date_array
+from churnlens.operators.timeline import (
+    calendar_day_list, date_array, empty_date_array, spread_for_fan_out,
+)
 
 SINCE = _dt.date(2023, 1, 1)
 
@@ -134,7 +136,7 @@ def daily_usage_audit(subs: DataFrame, usage: DataFrame, churn: DataFrame,
                               lambda d: d >= F.col("_first"))
     first_churn = F.array_min(F.array_intersect(churn_in_spine, "_spine"))
 
-    rows = (per_sub
+    rows = (spread_for_fan_out(per_sub, "subscription_id")
             .withColumn("_days", days)
             .withColumn("_first", first)
             .withColumn("_spine", spine)

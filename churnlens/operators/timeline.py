@@ -81,3 +81,15 @@ def horizon(subs: DataFrame, usage: DataFrame, calendar: DataFrame) -> Horizon:
     present = [m for m in months if b["first_start"] is not None and m >= b["first_start"]]
     dense = months_between_days(days, present[0], present[-1]) if present else []
     return Horizon(months=months, dense=dense)
+
+
+def spread_for_fan_out(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition entity rows before a time line multiplies them.
+
+    A subscription becomes up to one row per calendar day, so tasks must be
+    sized by the output, not by the small input: an explicit partition count
+    (the session's shuffle partitions) keeps adaptive execution from
+    coalescing these partitions by their pre-explode size.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, key)
