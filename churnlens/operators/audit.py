@@ -99,11 +99,14 @@ def _day_row(flag: int):
 def daily_usage_audit(subs: DataFrame, usage: DataFrame, churn: DataFrame,
                       calendar: DataFrame, lead_months: int = 1,
                       since: _dt.date = SINCE, dedupe_churn: bool = False,
-                      ordered: bool = False, used_only: bool = False) -> DataFrame:
+                      ordered: bool = False, used_only: bool = False,
+                      emit_from: _dt.date | None = None) -> DataFrame:
     """The daily usage audit mart (see the module docstring).
 
     ``used_only=True`` emits only the days with product use, once each: exactly
     the rows that can carry an 'Incorrect ...' label, for violation reports.
+    ``emit_from`` emits only days on or after that date (the churn state still
+    follows from the whole time line), for checks on recent rows.
     """
     days = date_array(calendar_day_list(calendar))
     base = (subs.where(F.col("start_date").isNotNull())
@@ -136,6 +139,8 @@ def daily_usage_audit(subs: DataFrame, usage: DataFrame, churn: DataFrame,
                               lambda d: d >= F.col("_first"))
     first_churn = F.array_min(F.array_intersect(churn_in_spine, "_spine"))
 
+    if emit_from is not None:
+        day_rows = F.filter(day_rows, lambda r: r["cl_date"] >= F.lit(emit_from))
     rows = (spread_for_fan_out(per_sub, "subscription_id")
             .withColumn("_days", days)
             .withColumn("_first", first)

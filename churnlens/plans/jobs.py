@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.operators import (
-    audit, churn, credits, intervals, quality, reports, revenue, support, usage,
+    audit, checks, churn, credits, intervals, quality, reports, revenue, support, usage,
 )
 from churnlens.session import work_path
 from churnlens.sources.calendar import build_calendar
@@ -350,3 +350,26 @@ def renewal_chains(spark: SparkSession, source_dir: str) -> DataFrame:
 def subscription_survival_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     """Kaplan-Meier survival of subscriptions by plan tier."""
     return intervals.subscription_survival_curve(staged(spark, source_dir, "subscriptions"))
+
+
+# -- declared data checks ------------------------------------------------------------------------
+
+def data_quality_report_frame(spark: SparkSession, source_dir: str,
+                              as_of: _dt.date = checks.AS_OF) -> DataFrame:
+    """The 25 declared checks over staged feeds, intermediates and both marts."""
+    tables = {t: staged(spark, source_dir, t) for t in
+              ("accounts", "subscriptions", "feature_usage", "churn_events", "support_tickets")}
+    subs, use, chn = tables["subscriptions"], tables["feature_usage"], tables["churn_events"]
+    cal = read_table(spark, source_dir, "calendar")
+    daily_recent = audit.daily_usage_audit(subs, use, chn, cal,
+                                           emit_from=as_of - _dt.timedelta(days=3))
+    return checks.quality_report(
+        tables, revenue.subscription_month_facts(subs, use, chn, cal), revenue.usage_by_month(use),
+        revenue.monthly_account_revenue(subs, use, chn, cal), daily_recent, as_of)
+
+
+def data_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The declared checks, published as a table (see :mod:`churnlens.plans.cli`
+    for the command that exits with failure when a check fails)."""
+    return publish(data_quality_report_frame(spark, source_dir), warehouse_root(spark),
+                   "data_quality_report")

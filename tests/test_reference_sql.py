@@ -2,7 +2,7 @@
 
 import pytest
 
-from churnlens.operators import audit_sql, churn_sql, credits_sql, intervals_sql, quality_sql, reports_sql, revenue_sql, support_sql, usage_sql
+from churnlens.operators import audit_sql, checks_sql, churn_sql, credits_sql, intervals_sql, quality_sql, reports_sql, revenue_sql, support_sql, usage_sql
 from churnlens.plans import jobs
 from churnlens.sources import staging_sql
 from tests.oracle import assert_same
@@ -53,6 +53,7 @@ CASES = [
     (jobs.calendar_build, staging_sql.CALENDAR_BUILD_SQL),
     (jobs.overlapping_subscriptions, intervals_sql.OVERLAPPING_SUBSCRIPTIONS_SQL),
     (jobs.subscription_survival_curve, intervals_sql.SUBSCRIPTION_SURVIVAL_CURVE_SQL),
+    (jobs.data_quality_report, checks_sql.DATA_QUALITY_REPORT_SQL),
 ]
 
 
