@@ -373,3 +373,11 @@ def data_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     for the command that exits with failure when a check fails)."""
     return publish(data_quality_report_frame(spark, source_dir), warehouse_root(spark),
                    "data_quality_report")
+
+
+# -- nightly refresh -----------------------------------------------------------------------------
+
+def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage all feeds, rebuild intermediates, marts and checks, publish each whole."""
+    from churnlens.plans.refresh import warehouse_refresh as run
+    return run(spark, source_dir, warehouse_root(spark))
