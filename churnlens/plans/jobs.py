@@ -381,3 +381,24 @@ def warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage all feeds, rebuild intermediates, marts and checks, publish each whole."""
     from churnlens.plans.refresh import warehouse_refresh as run
     return run(spark, source_dir, warehouse_root(spark))
+
+
+# -- churn risk model ----------------------------------------------------------------------------
+
+def churn_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train the churn classifier on held-in accounts, save it, log the test AUC,
+    and return every account's churn probability."""
+    import logging
+
+    from churnlens.operators import models
+
+    accounts = staged(spark, source_dir, "accounts")
+    feats = models.account_features(accounts, staged(spark, source_dir, "subscriptions"),
+                                     current_usage(spark, source_dir),
+                                     staged(spark, source_dir, "support_tickets"))
+    labels = accounts.groupBy("account_id").agg(F.max("churn_flag").alias("churn_flag"))
+    test = F.substring(F.col("account_id"), -1, 1).isin("0", "1", "2", "3")
+    model, scores, auc = models.train_churn_model(feats, labels, test)
+    model.write().overwrite().save(work_path(spark, "models", "churn_risk", f"auc-{auc:.4f}"))
+    logging.getLogger(__name__).warning("churn_risk_model test AUC %.4f", auc)
+    return scores
