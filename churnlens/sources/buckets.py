@@ -1,0 +1,55 @@
+"""Hash-bucketed tables that are merged into, not rewritten.
+
+A table lives under ``<root>/<name>/``. Its rows are spread over a fixed number
+of buckets by a hash of the key; each merge writes new files only for the
+buckets it touches, then writes a new manifest naming the current folder of
+every bucket together with the load-time watermark the table has absorbed.
+Manifests are immutable files; the greatest name is current. Readers therefore
+always see one complete version, and a replayed batch (load times at or below
+the watermark) changes nothing.
+"""
+
+from __future__ import annotations
+
+import json
+import time
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from churnlens.sources.publish import list_names, read_marker, write_marker
+
+
+def bucket_of(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def latest_manifest(spark: SparkSession, root: str, name: str) -> dict | None:
+    names = list_names(spark, f"{root}/{name}/_manifests")
+    return json.loads(read_marker(spark, f"{root}/{name}/_manifests/{names[-1]}")) if names else None
+
+
+def read_buckets(spark: SparkSession, manifest: dict | None, only: list[int] | None = None) -> DataFrame | None:
+    if not manifest:
+        return None
+    paths = [p for k, p in manifest["buckets"].items() if only is None or int(k) in only]
+    return spark.read.parquet(*paths) if paths else None
+
+
+def write_buckets(spark: SparkSession, root: str, name: str, rows: DataFrame, bucket_col: str,
+                  touched: list[int], old: dict | None, watermark: str | None, tag: str) -> dict:
+    """Write ``rows`` (all rows of the touched buckets) and publish a new manifest."""
+    folder = f"{root}/{name}/data/{tag}/{uuid.uuid4().hex}"
+    rows.write.mode("errorifexists").partitionBy(bucket_col).parquet(folder)
+    present = {int(n.split("=", 1)[1]) for n in list_names(spark, folder) if n.startswith(f"{bucket_col}=")}
+    buckets = dict(old["buckets"]) if old else {}
+    for k in touched:
+        if k in present:
+            buckets[str(k)] = f"{folder}/{bucket_col}={k}"
+        else:
+            buckets.pop(str(k), None)
+    manifest = {"watermark": watermark, "tag": tag, "buckets": buckets}
+    seq = f"{int(time.time() * 1000):015d}"
+    write_marker(spark, f"{root}/{name}/_manifests/{seq}-{tag}", json.dumps(manifest))
+    return manifest
