@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from churnlens.operators import (
     audit, checks, churn, credits, intervals, quality, reports, revenue, support, usage,
 )
+from churnlens.operators.timeline import horizon
 from churnlens.session import work_path
 from churnlens.sources.calendar import build_calendar
 from churnlens.sources.publish import publish
@@ -363,9 +364,10 @@ def data_quality_report_frame(spark: SparkSession, source_dir: str,
     cal = read_table(spark, source_dir, "calendar")
     daily_recent = audit.daily_usage_audit(subs, use, chn, cal,
                                            emit_from=as_of - _dt.timedelta(days=3))
+    hz = horizon(subs, use, cal)
     return checks.quality_report(
-        tables, revenue.subscription_month_facts(subs, use, chn, cal), revenue.usage_by_month(use),
-        revenue.monthly_account_revenue(subs, use, chn, cal), daily_recent, as_of)
+        tables, revenue.subscription_month_facts(subs, use, chn, cal, hz=hz), revenue.usage_by_month(use),
+        revenue.monthly_account_revenue(subs, use, chn, cal, hz=hz), daily_recent, as_of)
 
 
 def data_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.operators import audit, checks, revenue
+from churnlens.operators.timeline import horizon
 from churnlens.sources.publish import _jvm_path, publish
 from churnlens.sources.staging import quarantine, stage
 from churnlens.sources.tables import FEEDS, read_table, table_path
@@ -62,10 +63,11 @@ def warehouse_refresh(spark: SparkSession, source_dir: str, root: str, run_id: s
         staged[t] = put(f"stage_{t}", stage(raw, t))
     cal = read_table(spark, source_dir, "calendar")
     subs, use, chn = staged["subscriptions"], staged["feature_usage"], staged["churn_events"]
+    hz = horizon(subs, use, cal)
     um = put("usage_by_month", revenue.usage_by_month(use))
-    facts = put("subscription_month_facts", revenue.subscription_month_facts(subs, use, chn, cal))
-    put("subscription_month_actuals", revenue.subscription_month_actuals(subs, use, chn, cal))
-    monthly = put("monthly_account_revenue", revenue.monthly_account_revenue(subs, use, chn, cal))
+    facts = put("subscription_month_facts", revenue.subscription_month_facts(subs, use, chn, cal, hz=hz))
+    put("subscription_month_actuals", revenue.subscription_month_actuals(subs, use, chn, cal, hz=hz))
+    monthly = put("monthly_account_revenue", revenue.monthly_account_revenue(subs, use, chn, cal, hz=hz))
     daily = put("daily_usage_audit", audit.daily_usage_audit(subs, use, chn, cal))
     recent = daily.where(F.col("cl_date") >= F.lit(as_of - _dt.timedelta(days=3)))
     put("data_quality_report", checks.quality_report(staged, facts, um, monthly, recent, as_of))
