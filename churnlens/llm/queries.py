@@ -41,7 +41,7 @@ def simhash_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much of every document the mix of sources takes, and when, in order of the first reading."""
     plan = curriculum.plan_mix(table(spark, source_dir, "documents"))
-    return plan.select("doc_id", "size", "source_size", "target", "taken", "positions").sort(F.get("positions", F.lit(0)))
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "positions").sort(F.get("positions", F.lit(0)), "doc_id")
 
 
 def even_shards(spark: SparkSession, source_dir: str) -> DataFrame:
