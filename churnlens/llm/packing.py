@@ -3,23 +3,34 @@
 from __future__ import annotations
 
 import os
+import re
+import struct
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.llm.common import running_total, word_blocks
+from churnlens.llm.common import byte_blocks, running_total
 
-MOST_WORDS = 1_000_000
+MOST_WORDS = 1_500_000
+# Byte-level vocabularies write bytes that don't print as the characters from U+0100 on.
+BYTE_NAMES = {b: 256 + k for k, b in enumerate([*range(33), *range(127, 161), 173])}
+# ASCII marks but the apostrophe, from a letter to the word's end.
+MARK = rb"[!-&(-/:-@\[-`{-~]"
+END_MARK = re.compile(MARK + rb"(?:(?<=[a-z].)|(?<=\xc3[\x80-\x96\x98-\xb6\xb8-\xbf].))" + MARK + rb"*(?=[\t-\r ]|$)")
 
 
 class WordIds(dict):
-    """Token ids of words as little-endian 32-bit numbers, encoded once per worker while they fit."""
+    """Token ids of words as little-endian 32-bit numbers, encoded once per worker while they fit.
+
+    The tokenizer lower-cases, and parts marks from letters before it looks for tokens. Doing both first leaves
+    far fewer different words and the same ids.
+    """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -27,14 +38,21 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
 
-    def encode(self, words: list[bytes]) -> bytes:
-        new = list({w for w in words if w not in self})
-        if len(self) + len(new) > MOST_WORDS:
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= MOST_WORDS:
             self.clear()
-            new = list(set(words))
-        coded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        self.update(zip(new, (np.array(e.ids, "<u4").tobytes() for e in coded)))
-        return b"".join(map(self.__getitem__, words))
+        text = word.decode("utf-8", "replace")
+        if text.isalpha() and text == text.lower() and is_normalized("NFC", text):
+            # Only letters: the steps before the model leave them whole and rename their bytes.
+            ids = [t.id for t in self.tokenizer.model.tokenize(word.decode("latin-1").translate(BYTE_NAMES))]
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        self[word] = packed = struct.pack(f"<{len(ids)}I", *ids)
+        return packed
+
+    def encode(self, data: bytes) -> bytes:
+        plain = data if b"<|" in data else END_MARK.sub(rb" \g<0>", data.lower())  # special tokens keep their case
+        return b"".join(map(self.__getitem__, plain.split()))
 
 
 @lru_cache(maxsize=2)
@@ -45,8 +63,8 @@ def word_ids(path: str) -> WordIds:
 def cut_tokens(text: str | None, ids: WordIds, capacity: int, end_id: int) -> Iterator[bytes]:
     """The ids of a text and ``end_id``, in pieces of ``capacity``; only the last may be shorter."""
     held, size = b"", 4 * capacity
-    for words in word_blocks(text):
-        held += ids.encode(words)
+    for _, data in byte_blocks(text):
+        held += ids.encode(data)
         whole = (len(held) - 1) // size * size if held else 0
         yield from (held[at:at + size] for at in range(0, whole, size))
         held = held[whole:]
@@ -122,7 +140,7 @@ def pack(docs: DataFrame, tokenizer: str | None = None, capacity: int = 4096, en
          with_ids: bool = False) -> DataFrame:
     """Packs all documents into as few sequences of at most ``capacity`` tokens as best fit finds.
 
-    ``tokenizer`` is a file of the ``tokenizers`` library that drops white space; by default
+    ``tokenizer`` is a file of the ``tokenizers`` library that drops white space and case; by default
     ``word_bpe_49k.json`` in the folder ``TOKENIZER_DIR``. A document is its ids and ``end_id``; one longer than
     ``capacity`` is cut, and no other. Returns per piece ``doc_id``, ``piece``, ``start``, ``length``,
     ``ids_crc32``, with ``with_ids`` the ``ids`` (little-endian 32-bit), and its ``sequence_id`` and ``offset``.
