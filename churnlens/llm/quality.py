@@ -7,6 +7,8 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ GRAMS = 1 << ORDER * SYMBOL_BITS
 # Marks that share a symbol; each letter a to z has its own, and so have capitals, digits and blanks.
 MARKS = [".", ",", "'\"", "-", "()[]{}<>", "!", "?", ":;", "#", "$", "%", "&", "*", "|", "@", "/\\", "_", "+=", "~^`"]
 QUANTILE = 0.99
-MARGIN = 1.25
+MARGIN = 1.15
 PRIOR_BYTES = 100
 
 
@@ -48,24 +50,32 @@ def gram_codes(text: str | None) -> Iterator[np.ndarray]:
         last = s[len(s) - ORDER + 1:]
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compresses texts for the exchange; Spark's own compression hardly shrinks prose."""
+    pack = zstandard.ZstdCompressor(level=3).compress
+    for b in batches:
+        yield pa.RecordBatch.from_arrays([b["doc_id"], pa.array([pack((t.as_py() or "").encode("utf-8", "surrogatepass")) for t in b["text"]], pa.binary())], ["doc_id", "packed"])
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(GRAMS, np.int64)
+    counts, unpack = np.zeros(GRAMS, np.int64), zstandard.ZstdDecompressor().decompress
     for b in batches:
-        for text in b["text"]:
-            for codes in gram_codes(text.as_py()):
+        for packed in b["packed"]:
+            for codes in gram_codes(unpack(packed.as_py()).decode("utf-8", "surrogatepass")):
                 np.add.at(counts, codes, 1)
     seen = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["gram", "n"])
 
 
-def train(texts: DataFrame) -> np.ndarray:
-    """Interpolated modified Kneser-Ney model of the texts: minus the log probability of each gram's last symbol.
+def train(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
+    """Interpolated modified Kneser-Ney model of the trusted texts: minus the log probability of each gram's last symbol.
 
-    The counts are over all the texts. For each order they are joined with the sums of their contexts, in Spark,
-    partitioned by context. The alphabet has 64 symbols, so a model has at most 64**4 entries (64 MB) however
+    The counts are over all texts whose ``doc_id`` is in ``trusted``. For each order they are joined with the sums of their contexts, in Spark,
+    partitioned by context. The alphabet has 64 symbols, so a model has at most 64**4 entries (32 MB) however
     large the corpus is; only this table comes to the driver.
     """
-    grams = texts.select("text").mapInArrow(_count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).checkpoint()
+    texts = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_packed, "doc_id long, packed binary").join(trusted, "doc_id")
+    grams = texts.select("packed").mapInArrow(_count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).checkpoint()
     orders = []
     for order in range(ORDER, 0, -1):
         if order < ORDER:  # below the top order a gram counts once for each symbol seen before it
@@ -88,13 +98,11 @@ def train(texts: DataFrame) -> np.ndarray:
         else:  # a context's estimate falls back on that of the context without its first symbol
             p = (rest.reshape(-1, len(lower), 1) * lower).reshape(-1)
         p[gram] += seen["p"].to_numpy(np.float32)
-    return -np.log(np.maximum(p, 1e-9))
-
+    return (-np.log(np.maximum(p, 1e-9))).astype(np.float16)
 
-def surprise(docs: DataFrame, model: np.ndarray) -> DataFrame:
-    """Adds ``_nats``, minus the log probability of the whole text."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
+def surprise(docs: DataFrame, shared: Broadcast) -> DataFrame:
+    """Adds ``_nats``, minus the log probability of the whole text under a shared model."""
     @F.pandas_udf("double")
     def nats(text: pd.Series) -> pd.Series:
         table = shared.value
@@ -114,7 +122,7 @@ def rated(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE, margin
     words don't condemn a short text. Null and empty texts are kept.
     """
     trusted = (labels.groupBy("doc_id").agg(F.min("quality").alias("q"), F.max("toxic").alias("t")).where("q = 1 and t = 0").select("doc_id"))
-    model = train(docs.join(trusted, "doc_id", "left_semi"))
+    model = docs.sparkSession.sparkContext.broadcast(train(docs, trusted))
     lang, size = F.coalesce("lang", F.lit("")), F.coalesce(F.octet_length("text"), F.lit(0))
     known = (surprise(docs, model).select("doc_id", lang.alias("_lang"), size.alias("_bytes"), "_nats")
              .join(trusted, "doc_id", "left_semi").checkpoint())
