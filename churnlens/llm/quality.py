@@ -9,7 +9,7 @@ import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.llm.common import byte_blocks
@@ -74,7 +74,8 @@ def train(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     partitioned by context. The alphabet has 64 symbols, so a model has at most 64**4 entries (32 MB) however
     large the corpus is; only this table comes to the driver.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_packed, "doc_id long, packed binary").join(trusted, "doc_id")
+    # Labels grow with the documents, so this join is planned alike at every size.
+    texts = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_packed, "doc_id long, packed binary").join(trusted.hint("merge"), "doc_id")
     grams = texts.select("packed").mapInArrow(_count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).checkpoint()
     orders = []
     for order in range(ORDER, 0, -1):
@@ -111,6 +112,11 @@ def surprise(docs: DataFrame, shared: Broadcast) -> DataFrame:
     return docs.withColumn("_nats", nats("text"))
 
 
+def language() -> Column:
+    """The two or three letters that begin a language tag, or nothing: at most 26**3 + 26**2 + 1 values."""
+    return F.regexp_extract(F.lower(F.coalesce("lang", F.lit(""))), r"^([a-z]{2,3})(?![a-z0-9])", 1)
+
+
 def rated(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE, margin: float = MARGIN) -> DataFrame:
     """Rates documents by how much a model of trusted text is surprised by them.
 
@@ -123,17 +129,17 @@ def rated(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE, margin
     """
     trusted = (labels.groupBy("doc_id").agg(F.min("quality").alias("q"), F.max("toxic").alias("t")).where("q = 1 and t = 0").select("doc_id"))
     model = docs.sparkSession.sparkContext.broadcast(train(docs, trusted))
-    lang, size = F.coalesce("lang", F.lit("")), F.coalesce(F.octet_length("text"), F.lit(0))
+    lang, size = language(), F.coalesce(F.octet_length("text"), F.lit(0))
     known = (surprise(docs, model).select("doc_id", lang.alias("_lang"), size.alias("_bytes"), "_nats")
              .join(trusted, "doc_id", "left_semi").checkpoint())
     usual = known.groupBy("_lang").agg((F.sum("_nats") / F.greatest(F.sum("_bytes"), F.lit(1))).alias("_usual"))
     everywhere = known.agg(F.sum("_nats") / F.greatest(F.sum("_bytes"), F.lit(1))).first()[0]
     prior = F.coalesce("_usual", F.lit(everywhere).cast("double"), F.lit(0.0))
     perplexity = F.exp((F.col("_nats") + PRIOR_BYTES * prior) / (F.col("_bytes") + PRIOR_BYTES))
-    limits = (known.join(usual, "_lang").groupBy("_lang", "_usual")
+    limits = (known.join(F.broadcast(usual), "_lang").groupBy("_lang", "_usual")
               .agg((F.percentile_approx(perplexity, quantile, 10_000) * margin).alias("_most")).checkpoint())
     highest = limits.agg(F.max("_most")).first()[0]
-    rows = surprise(docs, model).withColumns({"_lang": lang, "_bytes": size}).join(limits, "_lang", "left")
+    rows = surprise(docs, model).withColumns({"_lang": lang, "_bytes": size}).join(F.broadcast(limits), "_lang", "left")
     return rows.withColumns({"perplexity": perplexity, "most": F.coalesce("_most", F.lit(highest).cast("double"))}).withColumn(
         "keep", F.coalesce(F.col("perplexity") <= F.col("most"), F.lit(True)) | (F.col("_bytes") == 0)).drop(
         "_lang", "_bytes", "_nats", "_usual", "_most")
