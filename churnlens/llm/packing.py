@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from churnlens.llm.common import byte_blocks, running_total
 
-MOST_WORDS = 1_500_000
+MOST_WORDS = 500_000
 # Byte-level vocabularies write bytes that don't print as the characters from U+0100 on.
 BYTE_NAMES = {b: 256 + k for k, b in enumerate([*range(33), *range(127, 161), 173])}
 # ASCII marks but the apostrophe, from a letter to the word's end.

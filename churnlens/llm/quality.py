@@ -58,13 +58,13 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts, unpack = np.zeros(GRAMS, np.int64), zstandard.ZstdDecompressor().decompress
+    counts, unpack = np.zeros(GRAMS, np.uint32), zstandard.ZstdDecompressor().decompress
     for b in batches:
         for packed in b["packed"]:
             for codes in gram_codes(unpack(packed.as_py()).decode("utf-8", "surrogatepass")):
                 np.add.at(counts, codes, 1)
     seen = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["gram", "n"])
+    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen].astype(np.int64))], ["gram", "n"])
 
 
 def train(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
