@@ -76,18 +76,15 @@ def account_churn_days(churn: DataFrame) -> DataFrame:
 
 def usage_status(cl_date="cl_date", start="start_date", end="end_date",
                  used="is_used", churned="is_churned") -> Column:
-    """Label of one subscription day, first match wins."""
-    d, s, e = F.col(cl_date), F.col(start), F.col(end)
-    u, c = F.col(used), F.col(churned)
-    inside = (d >= s) & (d <= e)
-    return (F.when(inside & (c == 0), "Correct")
-            .when(inside & (c == 1) & (u == 0), "Correct Not Used After Churn")
-            .when(inside & (c == 1) & (u == 1), "Incorrect Used After Churn")
-            .when((d >= e) & (u == 0), "Correct Not Used After Expiration")
-            .when((d >= e) & (u == 1), "Incorrect Used After Expiration")
-            .when((d <= s) & (u == 0), "Correct Not Used Before Start")
-            .when((d <= s) & (u == 1), "Incorrect Used Before Start")
-            .otherwise("Others"))
+    """Label of one subscription day: correct inside a contract of an active account.
+
+    On any other day the product should rest, so the label says whether it did and why it should.
+    """
+    day = F.col(cl_date)
+    reason = (F.when(day.between(F.col(start), F.col(end)), F.when(F.col(churned) == 1, "After Churn"))
+              .when(day >= F.col(end), "After Expiration").otherwise("Before Start"))
+    finding = F.when(F.col(used) == 1, "Incorrect Used ").otherwise("Correct Not Used ")
+    return F.coalesce(F.concat(finding, reason), F.lit("Correct"))
 
 
 def _day_row(flag: int):

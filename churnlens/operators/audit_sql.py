@@ -37,19 +37,10 @@ daily AS (
 SELECT subscription_id, account_id, cl_date, subscription_tier, start_date, end_date,
        CAST(is_used AS INTEGER) AS is_used, CAST(is_churned AS INTEGER) AS is_churned,
        CAST(is_started AS INTEGER) AS is_started,
-       CASE
-         WHEN cl_date BETWEEN start_date AND end_date AND is_churned = 0 THEN 'Correct'
-         WHEN cl_date BETWEEN start_date AND end_date AND is_churned = 1 AND is_used = 0
-           THEN 'Correct Not Used After Churn'
-         WHEN cl_date BETWEEN start_date AND end_date AND is_churned = 1 AND is_used = 1
-           THEN 'Incorrect Used After Churn'
-         WHEN cl_date >= end_date AND is_used = 0 THEN 'Correct Not Used After Expiration'
-         WHEN cl_date >= end_date AND is_used = 1 THEN 'Incorrect Used After Expiration'
-         WHEN cl_date <= start_date AND is_used = 0 THEN 'Correct Not Used Before Start'
-         WHEN cl_date <= start_date AND is_used = 1 THEN 'Incorrect Used Before Start'
-         ELSE 'Others'
-       END AS usage_status
-FROM daily
+       COALESCE(IF(is_used = 1, 'Incorrect Used ', 'Correct Not Used ') || reason, 'Correct') AS usage_status
+FROM (SELECT *, CASE WHEN start_date <= cl_date AND cl_date <= end_date THEN IF(is_churned = 1, 'After Churn', NULL)
+                     WHEN end_date <= cl_date THEN 'After Expiration' ELSE 'Before Start' END AS reason
+      FROM daily)
 """
 
 

@@ -73,12 +73,11 @@ def accepted_values(df: DataFrame, table: str, column: str, values: tuple[str, .
 
 
 def quality_report(staged: dict[str, DataFrame], facts: DataFrame, usage_months: DataFrame,
-                   monthly: DataFrame, daily_recent: DataFrame,
+                   monthly: DataFrame, daily: DataFrame,
                    as_of: _dt.date = AS_OF) -> DataFrame:
     """Evaluate the 25 checks; one row per check with its failures and verdict.
 
-    ``daily_recent`` may hold only the daily mart's rows of the last days
-    before ``as_of``: its checks look at nothing else.
+    Labels are checked in the whole marts; only the keys of recent rows are.
     """
     s = staged
     checks = [
@@ -110,8 +109,8 @@ def quality_report(staged: dict[str, DataFrame], facts: DataFrame, usage_months:
         accepted_values(monthly, "monthly_account_revenue", "payment_status", PAYMENT_STATUSES),
         unique_combination(monthly, "monthly_account_revenue", ["account_id", "cal_month"],
                            recent_months("cal_month", as_of)),
-        accepted_values(daily_recent, "daily_usage_audit", "usage_status", USAGE_STATUSES),
-        unique_combination(daily_recent, "daily_usage_audit", ["subscription_id", "account_id", "cl_date"],
+        accepted_values(daily, "daily_usage_audit", "usage_status", USAGE_STATUSES),
+        unique_combination(daily, "daily_usage_audit", ["subscription_id", "account_id", "cl_date"],
                            recent_days("cl_date", as_of)),
     ]
     return (reduce(DataFrame.unionByName, checks)

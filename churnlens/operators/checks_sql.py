@@ -62,7 +62,7 @@ r(table_name, check_name, columns, failures) AS (
         COUNT(DISTINCT payment_status) FROM mart WHERE payment_status NOT IN {_PAY}
     UNION ALL {_uc('monthly_account_revenue', 'mart', 'account_id,cal_month', f'cal_month >= {_M3}')}
     UNION ALL SELECT 'daily_usage_audit', 'accepted_values', 'usage_status',
-        COUNT(DISTINCT usage_status) FROM daily WHERE cl_date >= {_D3} AND usage_status NOT IN {_USE}
+        COUNT(DISTINCT usage_status) FROM daily WHERE usage_status NOT IN {_USE}
     UNION ALL {_uc('daily_usage_audit', 'daily', 'subscription_id,account_id,cl_date', f'cl_date >= {_D3}')}
 )
 SELECT table_name, check_name, columns, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM r

@@ -84,11 +84,15 @@ def train_churn_model(features: DataFrame, labels: DataFrame, test: F.Column, se
             .fillna(-1.0, subset=num).fillna("unknown", subset=list(CATEGORICAL))
             .withColumn("is_test", test)
             .withColumn("label", F.col("churn_flag").cast("double")))
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
+    data = data.persist()
+    index = StringIndexer(inputCols=list(CATEGORICAL), outputCols=[f"{c}_ix" for c in CATEGORICAL],
+                          handleInvalid="keep").fit(data.where(~F.col("is_test")))
+    # A tree needs a bin for every category, the unknown one included.
+    bins = max(64, *(len(labels) + 1 for labels in index.labelsArray))
     asm = VectorAssembler(inputCols=num + [f"{c}_ix" for c in CATEGORICAL], outputCol="_vec",
                           handleInvalid="keep")
-    gbt = GBTClassifier(featuresCol="_vec", maxIter=60, maxDepth=4, stepSize=0.1, seed=seed, maxBins=64)
-    model = Pipeline(stages=[*idx, asm, gbt]).fit(data.where(~F.col("is_test")))
+    gbt = GBTClassifier(featuresCol="_vec", maxIter=60, maxDepth=4, stepSize=0.1, seed=seed, maxBins=bins)
+    model = Pipeline(stages=[index, asm, gbt]).fit(data.where(~F.col("is_test")))
     scored = model.transform(data).withColumn("churn_probability",
                                               vector_to_array("probability")[1])
     auc = BinaryClassificationEvaluator(rawPredictionCol="churn_probability", labelCol="label",

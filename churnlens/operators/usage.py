@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions.text import norm_category
@@ -107,17 +107,17 @@ def approx_daily_active_subscriptions(usage: DataFrame, subs: DataFrame,
 
     HyperLogLog sketches (Apache DataSketches) merge across tasks in fixed
     memory. With 2^14 buckets the relative standard error is about 0.8%, and the
-    sketch counts exactly while it holds few distinct values.
+    sketch counts exactly while it holds few distinct values. A day without positive use has 0.
     """
-    per_sub = (usage.where(F.col("usage_date").isNotNull() & F.col("subscription_id").isNotNull()
-                           & (F.col("usage_count") > 0))
-               .select("usage_date", "subscription_id").distinct())
-    joined = per_sub.join(subs.select("subscription_id", "account_id"), "subscription_id", "left")
-    return (joined.groupBy("usage_date")
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("subscription_id", lg_config_k))
-                 .alias("active_subscriptions"),
-                 F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("account_id", lg_config_k)),
-                            F.lit(0)).alias("active_accounts")))
+    rows = (usage.where(F.col("usage_date").isNotNull()).select("usage_date", "subscription_id", "usage_count")
+            .join(subs.select("subscription_id", "account_id"), "subscription_id", "left"))
+
+    def active(who: str) -> Column:
+        sketch = F.hll_sketch_agg(F.when(F.col("usage_count") > 0, F.col(who)), lg_config_k)
+        return F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0))
+
+    return rows.groupBy("usage_date").agg(active("subscription_id").alias("active_subscriptions"),
+                                          active("account_id").alias("active_accounts"))
 
 
 def approx_usage_quantiles(usage: DataFrame, accuracy: int = 10_000) -> DataFrame:

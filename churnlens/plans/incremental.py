@@ -19,37 +19,33 @@ BUCKETS = 64
 
 def upsert_usage(spark: SparkSession, batch: DataFrame, root: str, name: str = "usage_current",
                  buckets: int = BUCKETS) -> DataFrame:
-    """Merge one batch of raw usage rows (loaded after everything merged so far)
-    into the current-version table; replays of merged rows change nothing."""
+    """Merge one batch of raw usage rows into the current-version table.
+
+    Batches may come in any order, share load times or come again: of each record the latest load time wins, and
+    ``versions`` counts the different ones, which the table keeps per record.
+    """
     m = latest_manifest(spark, root, name)
-    wm = m["watermark"] if m else None
-    if wm is not None:
-        batch = batch.where(F.col("loaded_at") > F.lit(wm).cast("timestamp_ntz"))
     new = (batch.groupBy("usage_id")
-           .agg(F.max_by(F.struct(*USAGE_FIELDS), "loaded_at").alias("_r"),
-                F.countDistinct("loaded_at").alias("_nv"))
-           .select("usage_id", *[F.col("_r")[c].alias(c) for c in USAGE_FIELDS], "_nv")
-           .withColumn("_bucket", bucket_of("usage_id", buckets))
-           .persist())
-    stats = new.agg(F.max("loaded_at").alias("wm"), F.collect_set("_bucket").alias("b")).first()
-    if stats["wm"] is None:
+           .agg(F.max_by(F.struct(*USAGE_FIELDS), "loaded_at").alias("n"), F.collect_set("loaded_at").alias("_new_loads"))
+           .withColumn("_bucket", bucket_of("usage_id", buckets)).persist())
+    stats = new.agg(F.max("n.loaded_at").alias("latest"), F.collect_set("_bucket").alias("b")).first()
+    if not stats["b"]:
         new.unpersist()
         return current_usage_table(spark, root, name)
     touched = sorted(stats["b"])
     old = read_buckets(spark, m, touched)
+    none = F.array().cast("array<timestamp_ntz>")
     if old is None:
-        merged = new.withColumn("versions", F.col("_nv").cast("int")).drop("_nv")
+        both = new.withColumn("o", F.lit(None).cast(new.schema["n"].dataType)).withColumn("_loads", none)
     else:
-        o = old.select(*[F.col(c).alias(f"o_{c}") for c in ("usage_id", *USAGE_FIELDS, "versions")])
-        j = o.join(new, o["o_usage_id"] == new["usage_id"], "full")
-        take_new = F.col("usage_id").isNotNull()
-        merged = j.select(
-            F.coalesce("usage_id", "o_usage_id").alias("usage_id"),
-            *[F.when(take_new, F.col(c)).otherwise(F.col(f"o_{c}")).alias(c) for c in USAGE_FIELDS],
-            (F.coalesce("o_versions", F.lit(0)) + F.coalesce("_nv", F.lit(0))).cast("int").alias("versions"),
-        ).withColumn("_bucket", bucket_of("usage_id", buckets))
-    write_buckets(spark, root, name, merged, "_bucket", touched, m, stats["wm"].isoformat(),
-                  tag=stats["wm"].strftime("%Y%m%d%H%M%S%f"))
+        both = old.select("usage_id", F.struct(*USAGE_FIELDS).alias("o"), "_loads").join(new.drop("_bucket"), "usage_id", "full")
+    newer = F.col("o").isNull() | (F.col("n.loaded_at") > F.col("o.loaded_at"))
+    merged = (both.withColumn("r", F.when(newer, F.col("n")).otherwise(F.col("o")))
+              .withColumn("_loads", F.array_union(F.coalesce("_loads", none), F.coalesce("_new_loads", none)))
+              .select("usage_id", "r.*", F.size("_loads").alias("versions"), "_loads")
+              .withColumn("_bucket", bucket_of("usage_id", buckets)))
+    write_buckets(spark, root, name, merged, "_bucket", touched, m, stats["latest"].isoformat(),
+                  tag=stats["latest"].strftime("%Y%m%d%H%M%S%f"))
     new.unpersist()
     return current_usage_table(spark, root, name)
 

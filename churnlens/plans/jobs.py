@@ -362,12 +362,11 @@ def data_quality_report_frame(spark: SparkSession, source_dir: str,
               ("accounts", "subscriptions", "feature_usage", "churn_events", "support_tickets")}
     subs, use, chn = tables["subscriptions"], tables["feature_usage"], tables["churn_events"]
     cal = read_table(spark, source_dir, "calendar")
-    daily_recent = audit.daily_usage_audit(subs, use, chn, cal,
-                                           emit_from=as_of - _dt.timedelta(days=3))
+    daily = audit.daily_usage_audit(subs, use, chn, cal)
     hz = horizon(subs, use, cal)
     return checks.quality_report(
         tables, revenue.subscription_month_facts(subs, use, chn, cal, hz=hz), revenue.usage_by_month(use),
-        revenue.monthly_account_revenue(subs, use, chn, cal, hz=hz), daily_recent, as_of)
+        revenue.monthly_account_revenue(subs, use, chn, cal, hz=hz), daily, as_of)
 
 
 def data_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:

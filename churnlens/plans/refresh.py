@@ -2,7 +2,7 @@
 and the declared checks, and publish every table whole.
 
 All tables of one run are published under one version id, derived from the
-input files (paths, sizes and modification times). A run that stops part-way
+input files (paths, sizes and modification times), the reporting date and the code. A run that stops part-way
 and is started again with the same inputs finds the tables it already
 published under that id and skips them, so the two runs together publish
 exactly what one uninterrupted run would have.
@@ -12,12 +12,13 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
+import inspect
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from churnlens.operators import audit, checks, revenue
+from churnlens.operators import audit, checks, revenue, timeline
 from churnlens.operators.timeline import horizon
+from churnlens.sources import staging
 from churnlens.sources.publish import _jvm_path, publish
 from churnlens.sources.staging import quarantine, stage
 from churnlens.sources.tables import FEEDS, read_table, table_path
@@ -45,10 +46,17 @@ def input_fingerprint(spark: SparkSession, source_dir: str, tables: tuple[str, .
     return h.hexdigest()[:24]
 
 
+def run_fingerprint(spark: SparkSession, source_dir: str, as_of: _dt.date) -> str:
+    """Hash of all that a run's tables follow from: inputs, reporting date and the code that builds them."""
+    code = "".join(map(inspect.getsource, (audit, checks, revenue, staging, timeline)))
+    parts = (input_fingerprint(spark, source_dir, FEEDS + ("calendar",)), as_of.isoformat(), code)
+    return hashlib.sha256("|".join(parts).encode()).hexdigest()[:24]
+
+
 def warehouse_refresh(spark: SparkSession, source_dir: str, root: str, run_id: str | None = None,
                       as_of: _dt.date = checks.AS_OF) -> DataFrame:
     """Run the refresh; one row per published table with its row count."""
-    run_id = run_id or input_fingerprint(spark, source_dir, FEEDS + ("calendar",))
+    run_id = run_id or run_fingerprint(spark, source_dir, as_of)
     counts: dict[str, int] = {}
 
     def put(name: str, df: DataFrame) -> DataFrame:
@@ -69,6 +77,5 @@ def warehouse_refresh(spark: SparkSession, source_dir: str, root: str, run_id: s
     put("subscription_month_actuals", revenue.subscription_month_actuals(subs, use, chn, cal, hz=hz))
     monthly = put("monthly_account_revenue", revenue.monthly_account_revenue(subs, use, chn, cal, hz=hz))
     daily = put("daily_usage_audit", audit.daily_usage_audit(subs, use, chn, cal))
-    recent = daily.where(F.col("cl_date") >= F.lit(as_of - _dt.timedelta(days=3)))
-    put("data_quality_report", checks.quality_report(staged, facts, um, monthly, recent, as_of))
+    put("data_quality_report", checks.quality_report(staged, facts, um, monthly, daily, as_of))
     return spark.createDataFrame([(n, counts[n]) for n in REFRESH_TABLES], "table_name string, rows bigint")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -44,6 +45,8 @@ def shared_dir(spark: SparkSession) -> str:
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext.getCheckpointDir()
+    if not d and not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     if not d:
         d = tempfile.mkdtemp(prefix="churnlens-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", d)

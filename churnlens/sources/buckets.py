@@ -3,10 +3,9 @@
 A table lives under ``<root>/<name>/``. Its rows are spread over a fixed number
 of buckets by a hash of the key; each merge writes new files only for the
 buckets it touches, then writes a new manifest naming the current folder of
-every bucket together with the load-time watermark the table has absorbed.
+every bucket together with the latest load time of the batch.
 Manifests are immutable files; the greatest name is current. Readers therefore
-always see one complete version, and a replayed batch (load times at or below
-the watermark) changes nothing.
+always see one complete version.
 """
 
 from __future__ import annotations

@@ -106,7 +106,10 @@ def publish(df: DataFrame, root: str, name: str, version: str | None = None,
     if "-" in version or "/" in version:
         raise ValueError("version ids may not contain '-' or '/'")
     if version in published_versions(spark, root, name):
-        return read_published(spark, root, name, version)
+        data = published_path(spark, root, name, version)
+        if published_path(spark, root, name) != data:  # an earlier version becomes current again
+            write_marker(spark, f"{root}/{name}/_versions/{int(time.time() * 1000):015d}-{version}", data)
+        return spark.read.parquet(data)
     data = f"{root}/{name}/data/{version}/{uuid.uuid4().hex}"
     w = df.write.mode("errorifexists")
     if partition_by:

@@ -12,10 +12,11 @@ def test_daily_active_within_error(spark, data_dir, folder):
     src = f"{data_dir}/{folder}"
     got = jobs.approx_daily_active_subscriptions(spark, src)
     u = jobs.staged(spark, src, "feature_usage").where(
-        F.col("usage_date").isNotNull() & (F.col("usage_count") > 0))
+        F.col("usage_date").isNotNull())
     subs = jobs.read_table(spark, src, "subscriptions").select("subscription_id", "account_id")
     exact = (u.join(subs, "subscription_id", "left").groupBy("usage_date")
-             .agg(F.countDistinct("subscription_id").alias("xs"), F.countDistinct("account_id").alias("xa")))
+             .agg(*(F.countDistinct(F.when(F.col("usage_count") > 0, F.col(c))).alias(a)
+                  for c, a in (("subscription_id", "xs"), ("account_id", "xa")))))
     rows = got.join(exact, "usage_date", "full").collect()
     assert rows
     for r in rows:
