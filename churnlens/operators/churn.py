@@ -17,9 +17,10 @@ NON_LETTERS = r"[^\p{L}]+"
 def churn_reason_summary(churn: DataFrame) -> DataFrame:
     """Per churn month and normalised reason: events, accounts and refunds.
 
-    ``churn`` is staged; exact repeated rows count once.
+    ``churn`` is staged; exact repeated rows count once. They are told by a hash
+    of the feedback, so that long texts don't travel.
     """
-    return (churn.distinct()
+    return (churn.withColumn("feedback_text", F.xxhash64("feedback_text")).distinct()
             .groupBy(F.trunc("churn_date", "month").alias("churn_month"),
                      norm_category_or("reason_code").alias("reason"))
             .agg(F.countDistinct("churn_event_id").alias("events"),
