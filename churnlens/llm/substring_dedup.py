@@ -97,8 +97,8 @@ def remove_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     Texts fall into chunks of about 7 words at places that their content decides. A chunk that several documents
     hold belongs to the one with the smallest key (a hash of ``doc_id`` and text). In the others, unbroken runs
     of such chunks with ``least_words`` or more are cut. The few words at a passage's ends that share a chunk
-    with its surroundings stay. With 24 words, shared passages of over 50 words are cut, but for a few with hardly any chunk ends
-    inside, such as one word over and over; none under 24 is.
+    with its surroundings stay. With 24 words, shared passages of over 50 words are cut but for
+    about 1 in 400 at 51 words, and those that repeat one word over and over; none under 24 words is.
 
     Returns all columns; ``text`` is the rest, ``n_chars``, if there, its length, and ``removed_words`` is
     added. Null and empty texts stay as they are; a text wholly held by others becomes empty. Rows alike in
