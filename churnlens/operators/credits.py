@@ -7,7 +7,9 @@ query belongs to the date of its start time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.functions.money import elapsed_hours, query_credits
@@ -57,3 +59,28 @@ def credit_usage_hourly(log: DataFrame) -> DataFrame:
                  F.count(F.when(F.col("elapsed_ms").isNull(), 1)).alias("running"))
             .select(F.col("w.start").alias("window_start"), "warehouse_name", "queries", "credits",
                     "running"))
+
+
+def statement_pattern(text="query_text") -> Column:
+    """A statement without what changes from run to run: comments, literals, list lengths, spacing and case.
+
+    Quantifiers are possessive where a group repeats, so a list of any length takes no stack.
+    """
+    out = F.col(text) if isinstance(text, str) else text
+    for pattern, put in (
+            (r"(?s)/\*.*?\*/", " "),
+            (r"--[^\r\n]*", " "),
+            (r"'[^']*'", "?"),
+            (r"(?<![A-Za-z0-9_])[0-9]++(?![A-Za-z0-9_])", "?"),
+            (r"\?(?:\s*+,\s*+\?)++", "?"),
+            (r"\s+", " ")):
+        out = F.regexp_replace(out, pattern, put)
+    return F.translate(F.trim(out), ascii_uppercase, ascii_lowercase)
+
+
+def credit_by_query_pattern(log: DataFrame) -> DataFrame:
+    """Per recurring statement: queries, distinct users and credits, to find the jobs that cost the most."""
+    return (log.groupBy(statement_pattern().alias("pattern"))
+            .agg(F.count(F.lit(1)).alias("queries"),
+                 F.countDistinct("user_name").alias("users"),
+                 F.sum(query_credits()).alias("credits")))

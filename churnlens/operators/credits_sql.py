@@ -37,3 +37,20 @@ SELECT CAST(date_trunc('hour', start_ts) AS TIMESTAMP) AS window_start, warehous
        COUNT(*) FILTER (WHERE elapsed_ms IS NULL) AS running
 FROM query_log GROUP BY 1, 2
 """
+
+CREDIT_BY_QUERY_PATTERN_SQL = r"""
+WITH plain AS (
+    SELECT user_name, elapsed_ms, credits_per_hour,
+           regexp_replace(regexp_replace(regexp_replace(query_text,
+               '/\*(.|\n)*?\*/', ' ', 'g'), '--[^\r\n]*', ' ', 'g'), '''[^'']*''', '?', 'g') AS t
+    FROM query_log
+),
+patterns AS (
+    SELECT *, lower(trim(regexp_replace(regexp_replace(regexp_replace(t,
+               '\b[0-9]+\b', '?', 'g'), '\?(\s*,\s*\?)+', '?', 'g'), '\s+', ' ', 'g'))) AS pattern
+    FROM plain
+)
+SELECT pattern, COUNT(*) AS queries, COUNT(DISTINCT user_name) AS users,
+       SUM(COALESCE(elapsed_ms / 3600000.0 * CAST(credits_per_hour AS DOUBLE), 0)) AS credits
+FROM patterns GROUP BY 1
+"""

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.operators import (
-    audit, checks, churn, credits, intervals, quality, reports, revenue, support, usage,
+    audit, checks, churn, credits, intervals, leakage, quality, reports, revenue, support, usage,
 )
 from churnlens.operators.timeline import horizon
 from churnlens.session import work_path
@@ -279,6 +279,29 @@ def credit_by_query_type(spark: SparkSession, source_dir: str) -> DataFrame:
     return credits.credit_by_query_type(read_table(spark, source_dir, "query_log"))
 
 
+def credit_by_query_pattern(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Credits per recurring statement, whatever its literals."""
+    return credits.credit_by_query_pattern(read_table(spark, source_dir, "query_log"))
+
+
+# -- revenue leakage ------------------------------------------------------------------------------
+
+def revenue_leakage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Months of use outside the contract or after churn in which nothing was billed."""
+    return leakage.revenue_leakage(*_marts_inputs(spark, source_dir))
+
+
+def month_close_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Account months whose figures changed after their books closed."""
+    return leakage.month_close_restatement(*_marts_inputs(spark, source_dir))
+
+
+def premium_use_after_downgrade(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts that go on using features of a higher plan after a downgrade."""
+    return leakage.premium_use_after_downgrade(staged(spark, source_dir, "subscriptions"),
+                                               staged(spark, source_dir, "feature_usage"))
+
+
 # -- churn ---------------------------------------------------------------------------------------
 
 def churn_reason_summary(spark: SparkSession, source_dir: str) -> DataFrame:

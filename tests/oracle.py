@@ -20,15 +20,13 @@ def duck(sf_dir: str, sql: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
-def _cell(v, digits: int):
+def _cell(v):
     if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 2)
-    if isinstance(v, float):
-        return round(v, digits)
+        return float(v)
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
     if isinstance(v, dt.datetime):
@@ -36,22 +34,31 @@ def _cell(v, digits: int):
     if isinstance(v, dt.date):
         return v.isoformat()
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
-        return _cell(v.item(), digits)
-    if isinstance(v, (dt.date, dt.datetime, str, int, bool)):
-        return v
+        return _cell(v.item())
     return v
 
 
-def rows(df: pd.DataFrame, digits: int = 6) -> list[tuple]:
-    out = [tuple(_cell(v, digits) for v in r) for r in df.itertuples(index=False, name=None)]
-    return sorted(out, key=lambda r: tuple((v is None, str(v)) for v in r))
+def _order(row: tuple) -> tuple:
+    """Exact cells first, so that rows pair up whatever the last digits of their floats."""
+    exact = tuple((v is None, str(v)) for v in row if not isinstance(v, float))
+    return exact, tuple(v for v in row if isinstance(v, float))
 
 
-def assert_same(spark_df, sf_dir: str, sql: str, digits: int = 6) -> None:
+def rows(df: pd.DataFrame) -> list[tuple]:
+    return sorted((tuple(_cell(v) for v in r) for r in df.itertuples(index=False, name=None)), key=_order)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        return a is not None and b is not None and math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+def assert_same(spark_df, sf_dir: str, sql: str) -> None:
     got = spark_df.toPandas()
     exp = duck(sf_dir, sql)
     assert list(got.columns) == list(exp.columns)
-    g, e = rows(got, digits), rows(exp, digits)
+    g, e = rows(got), rows(exp)
     assert len(g) == len(e), f"{len(g)} rows from Spark, {len(e)} from SQL"
-    diff = [(a, b) for a, b in zip(g, e) if a != b]
+    diff = [(a, b) for a, b in zip(g, e) if not all(map(_same, a, b))]
     assert not diff, f"first differences: {diff[:5]}"

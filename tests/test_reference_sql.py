@@ -2,7 +2,7 @@
 
 import pytest
 
-from churnlens.operators import audit_sql, checks_sql, churn_sql, credits_sql, intervals_sql, quality_sql, reports_sql, revenue_sql, support_sql, usage_sql
+from churnlens.operators import audit_sql, checks_sql, churn_sql, credits_sql, intervals_sql, leakage_sql, quality_sql, reports_sql, revenue_sql, support_sql, usage_sql
 from churnlens.plans import jobs
 from churnlens.sources import staging_sql
 from tests.oracle import assert_same
@@ -43,6 +43,10 @@ CASES = [
     (jobs.credit_usage_daily, credits_sql.CREDIT_USAGE_DAILY_SQL),
     (jobs.credit_top_users, credits_sql.CREDIT_TOP_USERS_SQL),
     (jobs.credit_by_query_type, credits_sql.CREDIT_BY_QUERY_TYPE_SQL),
+    (jobs.credit_by_query_pattern, credits_sql.CREDIT_BY_QUERY_PATTERN_SQL),
+    (jobs.revenue_leakage, leakage_sql.REVENUE_LEAKAGE_SQL),
+    (jobs.month_close_restatement, leakage_sql.MONTH_CLOSE_RESTATEMENT_SQL),
+    (jobs.premium_use_after_downgrade, leakage_sql.PREMIUM_USE_AFTER_DOWNGRADE_SQL),
     (jobs.churn_reason_summary, churn_sql.CHURN_REASON_SUMMARY_SQL),
     (jobs.churn_feedback_terms, churn_sql.CHURN_FEEDBACK_TERMS_SQL),
     (jobs.stage_accounts, staging_sql.STAGE_ACCOUNTS_SQL),
