@@ -1,57 +1,86 @@
-"""Incremental maintenance: the current-version usage table merged batch by batch.
+"""Tables kept up to date batch by batch: the current version of each usage record, and the daily audit.
 
-Usage records are re-sent as corrections with a later load time; this keeps
-one row per ``usage_id`` (its latest version) and the number of distinct load
-times seen, merging each arriving batch into the buckets it touches.
+Both write only the rows that a batch changes (see :mod:`churnlens.sources.changes`).
 """
 
 from __future__ import annotations
 
+import datetime as _dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.sources.buckets import bucket_of, latest_manifest, read_buckets, write_buckets
+from churnlens.operators.audit import daily_usage_audit
+from churnlens.sources.changes import append_changes, change_log, read_current
 
 USAGE_FIELDS = ("subscription_id", "usage_date", "feature_name", "usage_count",
                 "usage_duration_secs", "error_count", "is_beta_feature", "loaded_at")
-BUCKETS = 64
+AUDIT = "daily_audit_incremental"
+AUDIT_KEY = ["subscription_id", "cl_date"]
 
 
-def upsert_usage(spark: SparkSession, batch: DataFrame, root: str, name: str = "usage_current",
-                 buckets: int = BUCKETS) -> DataFrame:
+def upsert_usage(spark: SparkSession, batch: DataFrame, root: str, name: str = "usage_current") -> DataFrame:
     """Merge one batch of raw usage rows into the current-version table.
 
     Batches may come in any order, share load times or come again: of each record the latest load time wins, and
-    ``versions`` counts the different ones, which the table keeps per record.
+    ``versions`` counts the different ones, which the table keeps per record. Records that the batch leaves as
+    they are aren't written.
     """
-    m = latest_manifest(spark, root, name)
     new = (batch.groupBy("usage_id")
-           .agg(F.max_by(F.struct(*USAGE_FIELDS), "loaded_at").alias("n"), F.collect_set("loaded_at").alias("_new_loads"))
-           .withColumn("_bucket", bucket_of("usage_id", buckets)).persist())
-    stats = new.agg(F.max("n.loaded_at").alias("latest"), F.collect_set("_bucket").alias("b")).first()
-    if not stats["b"]:
-        new.unpersist()
-        return current_usage_table(spark, root, name)
-    touched = sorted(stats["b"])
-    old = read_buckets(spark, m, touched)
+           .agg(F.max_by(F.struct(*USAGE_FIELDS), "loaded_at").alias("n"), F.collect_set("loaded_at").alias("_new_loads")))
+    old = read_current(spark, root, name, ["usage_id"])
     none = F.array().cast("array<timestamp_ntz>")
     if old is None:
         both = new.withColumn("o", F.lit(None).cast(new.schema["n"].dataType)).withColumn("_loads", none)
     else:
-        both = old.select("usage_id", F.struct(*USAGE_FIELDS).alias("o"), "_loads").join(new.drop("_bucket"), "usage_id", "full")
+        both = new.join(old.select("usage_id", F.struct(*USAGE_FIELDS).alias("o"), "_loads"), "usage_id", "left")
     newer = F.col("o").isNull() | (F.col("n.loaded_at") > F.col("o.loaded_at"))
-    merged = (both.withColumn("r", F.when(newer, F.col("n")).otherwise(F.col("o")))
-              .withColumn("_loads", F.array_union(F.coalesce("_loads", none), F.coalesce("_new_loads", none)))
-              .select("usage_id", "r.*", F.size("_loads").alias("versions"), "_loads")
-              .withColumn("_bucket", bucket_of("usage_id", buckets)))
-    write_buckets(spark, root, name, merged, "_bucket", touched, m, stats["latest"].isoformat(),
-                  tag=stats["latest"].strftime("%Y%m%d%H%M%S%f"))
-    new.unpersist()
+    known = F.coalesce("_loads", none)
+    changed = (both.where(F.size(F.array_except("_new_loads", known)) > 0)
+               .withColumn("r", F.when(newer, F.col("n")).otherwise(F.col("o")))
+               .withColumn("_loads", F.array_union(known, "_new_loads"))
+               .select("usage_id", "r.*", F.size("_loads").alias("versions"), "_loads"))
+    append_changes(spark, root, name, ["usage_id"], changed, uuid.uuid4().hex)
     return current_usage_table(spark, root, name)
 
 
 def current_usage_table(spark: SparkSession, root: str, name: str = "usage_current") -> DataFrame:
-    df = read_buckets(spark, latest_manifest(spark, root, name))
+    df = read_current(spark, root, name, ["usage_id"])
     if df is None:
         raise FileNotFoundError(f"{name} has no merged batch under {root}")
     return df.select("usage_id", *USAGE_FIELDS, "versions")
+
+
+def _audited_until(spark: SparkSession, root: str) -> _dt.datetime | None:
+    log = change_log(spark, root, AUDIT)
+    return _dt.datetime.fromisoformat(log[-1]["version"].removesuffix(" whole")) if log else None
+
+
+def update_daily_audit(spark: SparkSession, subs: DataFrame, usage: DataFrame, churn: DataFrame,
+                       calendar: DataFrame, root: str, until: _dt.datetime) -> DataFrame:
+    """Bring the maintained daily audit up to all usage and churn rows loaded by ``until``; returns the table.
+
+    It equals the audit with one row per subscription and day over those rows. Only two kinds of days are
+    written: those with newly landed usage, and, for accounts with newly landed churn, those from the earliest
+    such churn on. ``until`` names the batch, so repeating it after a stop changes nothing. Inputs are staged
+    and hold ``loaded_at``; choose an ``until`` that no later row will carry, such as the end of a load day.
+    """
+    since = _audited_until(spark, root)
+    if since is None or until > since:
+        usage, churn = (t.where(F.col("loaded_at") <= F.lit(until).cast("timestamp_ntz")) for t in (usage, churn))
+        if since is None:
+            rows = daily_usage_audit(subs, usage, churn, calendar, dedupe_churn=True)
+        else:
+            landed = F.col("loaded_at") > F.lit(since).cast("timestamp_ntz")
+            churned = (churn.where(landed & F.col("account_id").isNotNull() & F.col("churn_date").isNotNull())
+                       .groupBy("account_id").agg(F.min("churn_date").alias("_from")))
+            left = subs.join(churned, "account_id", "left_semi")
+            their_usage = usage.join(left.select("subscription_id"), "subscription_id", "left_semi")
+            after_churn = (daily_usage_audit(left, their_usage, churn, calendar, dedupe_churn=True)
+                           .join(churned, "account_id").where(F.col("cl_date") >= F.col("_from")))
+            used = (daily_usage_audit(subs, usage.where(landed), churn, calendar, used_only=True)
+                    .join(churned, "account_id", "left").where(F.col("_from").isNull() | (F.col("cl_date") < F.col("_from"))))
+            rows = after_churn.unionByName(used).drop("_from")
+        append_changes(spark, root, AUDIT, AUDIT_KEY, rows, until.isoformat())
+    return read_current(spark, root, AUDIT, AUDIT_KEY)

@@ -43,6 +43,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    fs, p = _jvm_path(spark, folder)
+    return int(fs.getContentSummary(p).getLength())
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file; fails if it already exists (never overwrites)."""
     fs, p = _jvm_path(spark, path)

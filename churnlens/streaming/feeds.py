@@ -6,9 +6,10 @@ maintains a result table under a target folder:
 
 * aggregations run without a lateness cut-off, so a row landing months late
   still updates its group; their state lives in the checkpoint folder;
-* each micro-batch's changed groups are merged into the result table by key
-  and published as a new version named after the batch id, so a batch replayed
-  after a failure publishes nothing twice;
+* each micro-batch's changed groups are appended to the result table as one
+  change named after the batch id, so a batch costs as much as it changes and
+  one replayed after a failure applies nothing twice (read the table with
+  :func:`churnlens.sources.changes.read_current` and its key below);
 * the checkpoint records which input files each batch consumed, so a restart
   resumes after the last committed batch, neither skipping nor repeating rows.
 """
@@ -21,20 +22,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from churnlens.functions.dates import iso_date
 from churnlens.functions.money import query_credits
-from churnlens.sources.publish import current_version, publish, read_published
+from churnlens.sources.changes import append_changes, read_current
 
+USAGE_KEY = ["subscription_id", "usage_month"]
+CREDIT_KEY = ["window_start", "warehouse_name"]
+ALERT_KEY = ["subscription_id"]
 
-def _merge_by_key(spark: SparkSession, root: str, name: str, key: list[str], changed: DataFrame,
-                  batch_id: int) -> None:
-    """Replace the changed groups' rows in table ``name`` and publish the result."""
-    version = f"b{batch_id:012d}"
-    if current_version(spark, root, name) is not None:
-        old = read_published(spark, root, name)
-        cond = [old[k].eqNullSafe(changed[k]) for k in key]
-        merged = old.join(changed.select(*key), cond, "left_anti").unionByName(changed)
-    else:
-        merged = changed
-    publish(merged, root, name, version=version)
+
+def _version(batch_id: int) -> str:
+    return f"b{batch_id:012d}"
 
 
 def _run(spark: SparkSession, stream: DataFrame, mode: str, checkpoint: str, handler,
@@ -56,7 +52,7 @@ def usage_by_month_updates(usage_stream: DataFrame) -> DataFrame:
 def run_usage_by_month(spark: SparkSession, usage_stream: DataFrame, root: str, checkpoint: str,
                        name: str = "usage_by_month_stream", available_now: bool = True) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _merge_by_key(spark, root, name, ["subscription_id", "usage_month"], batch, batch_id)
+        append_changes(spark, root, name, USAGE_KEY, batch, _version(batch_id))
     return _run(spark, usage_by_month_updates(usage_stream), "update", checkpoint, handle, available_now)
 
 
@@ -73,7 +69,7 @@ def credit_hourly_updates(log_stream: DataFrame) -> DataFrame:
 def run_credit_hourly(spark: SparkSession, log_stream: DataFrame, root: str, checkpoint: str,
                       name: str = "credit_usage_hourly_stream", available_now: bool = True) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _merge_by_key(spark, root, name, ["window_start", "warehouse_name"], batch, batch_id)
+        append_changes(spark, root, name, CREDIT_KEY, batch, _version(batch_id))
     return _run(spark, credit_hourly_updates(log_stream), "update", checkpoint, handle, available_now)
 
 
@@ -111,19 +107,20 @@ def expired_usage_updates(usage_stream: DataFrame, subs: DataFrame) -> DataFrame
 def run_expired_usage_alerts(spark: SparkSession, usage_stream: DataFrame, subs: DataFrame, root: str,
                              checkpoint: str, name: str = "expired_usage_alerts_stream",
                              available_now: bool = True) -> StreamingQuery:
-    """Maintain the per-subscription violation table.
+    """Maintain the per-subscription violation table and emit each subscription's alert once.
 
-    A subscription's row first appears in the batch in which its first violating
-    usage arrives; ``alert_batch`` records that batch, so the alerts of a batch
-    are the rows whose ``alert_batch`` equals it, emitted once.
+    Alerts go to ``<root>/<name>_alerts``, which only grows: a subscription's row as it stood in the batch in
+    which its first violating usage arrived. A batch's alerts are written before its changes, and a replayed
+    batch writes neither again.
     """
+    alerts = f"{name}_alerts"
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if current_version(spark, root, name) is not None:
-            seen = read_published(spark, root, name).select("subscription_id", "alert_batch")
-            batch = batch.join(seen, "subscription_id", "left")
-        else:
-            batch = batch.withColumn("alert_batch", F.lit(None).cast("bigint"))
-        batch = batch.withColumn("alert_batch", F.coalesce("alert_batch", F.lit(batch_id).cast("bigint")))
-        _merge_by_key(spark, root, name, ["subscription_id"], batch, batch_id)
+        batch = batch.persist()
+        seen = read_current(spark, root, alerts, ALERT_KEY)
+        first = batch if seen is None else batch.join(seen, ALERT_KEY, "left_anti")
+        append_changes(spark, root, alerts, ALERT_KEY, first, _version(batch_id))
+        append_changes(spark, root, name, ALERT_KEY, batch, _version(batch_id))
+        batch.unpersist()
     return _run(spark, expired_usage_updates(usage_stream, subs), "update", checkpoint, handle,
                 available_now)

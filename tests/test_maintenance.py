@@ -5,8 +5,10 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from churnlens.operators import checks
-from churnlens.plans.incremental import upsert_usage
+from churnlens.operators.audit import daily_usage_audit
+from churnlens.plans.incremental import update_daily_audit, upsert_usage
 from churnlens.plans.refresh import run_fingerprint
+from churnlens.sources.changes import append_changes, change_log, read_current
 from churnlens.sources.publish import publish, read_published
 
 
@@ -27,6 +29,46 @@ def test_batches_with_one_load_time_merge_whole_and_replays_change_nothing(spark
     assert got == {"a": (9, 2), "b": (2, 1), "c": (3, 1)}
 
 
+def test_a_small_change_writes_little_and_the_latest_row_wins(spark, tmp_path):
+    root, key = str(tmp_path), ["k"]
+
+    def change(version, rows):
+        append_changes(spark, root, "t", key, spark.createDataFrame(rows, "k int, v string"), version)
+
+    change("a", [(k, "old") for k in range(50_000)] + [(None, "old")])
+    change("b", [(7, "new"), (None, "new")])
+    change("c", [(7, "newest"), (-1, "added")])
+    change("b", [(7, "replayed")])
+    log = change_log(spark, root, "t")
+    assert [e["version"] for e in log] == ["a", "b", "c"] and log[1]["bytes"] < log[0]["bytes"] / 10
+    assert {r.k: r.v for r in read_current(spark, root, "t", key).where("v <> 'old'").collect()} == {
+        7: "newest", None: "new", -1: "added"}
+    change("d", [(k, "last") for k in range(60_000)])
+    assert change_log(spark, root, "t")[-1]["whole"]
+    assert read_current(spark, root, "t", key).groupBy("v").count().count() == 3
+
+
+def test_audit_is_right_after_every_batch(spark, tmp_path):
+    """Late usage and late churn change days already written; a stop between batches loses nothing."""
+    day = dt.date
+    subs = spark.createDataFrame(
+        [("S1", "A", "pro", day(2024, 1, 5), None), ("S2", "A", "pro", day(2024, 1, 1), day(2024, 1, 20)), ("S3", "B", "pro", day(2024, 1, 9), None)],
+        "subscription_id string, account_id string, plan_tier string, start_date date, end_date date")
+    used = spark.createDataFrame(
+        [("S1", day(2024, 1, 6), dt.datetime(2024, 1, 7)), ("S2", day(2024, 1, 25), dt.datetime(2024, 1, 26)),
+         ("S1", day(2024, 1, 3), dt.datetime(2024, 2, 9)), ("S3", day(2024, 1, 9), dt.datetime(2024, 2, 9))],
+        "subscription_id string, usage_date date, loaded_at timestamp_ntz")
+    left = spark.createDataFrame(
+        [("A", day(2024, 1, 15), dt.datetime(2024, 1, 26)), ("A", day(2024, 1, 10), dt.datetime(2024, 2, 9))],
+        "account_id string, churn_date date, loaded_at timestamp_ntz")
+    calendar = spark.sql("SELECT explode(sequence(DATE'2023-11-01', DATE'2024-02-10')) AS cl_date")
+    for until in (dt.datetime(2024, 1, 8), dt.datetime(2024, 1, 27), dt.datetime(2024, 1, 27), dt.datetime(2024, 2, 10)):
+        got = update_daily_audit(spark, subs, used, left, calendar, str(tmp_path), until)
+        want = daily_usage_audit(subs, used.where(F.col("loaded_at") <= F.lit(until)), left.where(F.col("loaded_at") <= F.lit(until)),
+                                 calendar, dedupe_churn=True)
+        assert sorted(got.collect()) == sorted(want.collect())
+
+
 def test_republished_version_is_current(spark, tmp_path):
     for version, value in (("a", 1), ("b", 2), ("a", 1)):
         publish(spark.createDataFrame([(value,)], "x int"), str(tmp_path), "t", version=version)
