@@ -38,10 +38,13 @@ def _cell(v):
     return v
 
 
+def _is_number(v) -> bool:
+    return isinstance(v, (int, float)) and not isinstance(v, bool)
+
+
 def _order(row: tuple) -> tuple:
-    """Exact cells first, so that rows pair up whatever the last digits of their floats."""
-    exact = tuple((v is None, str(v)) for v in row if not isinstance(v, float))
-    return exact, tuple(v for v in row if isinstance(v, float))
+    """Other cells before numbers, so that rows pair up whatever type or last digits their numbers have."""
+    return tuple((v is None, "" if _is_number(v) else str(v)) for v in row), tuple(v for v in row if _is_number(v))
 
 
 def rows(df: pd.DataFrame) -> list[tuple]:
