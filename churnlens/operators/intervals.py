@@ -64,20 +64,18 @@ def _block(d, width: int):
     return F.floor(F.datediff(d, F.lit("1970-01-01").cast("date")) / width)
 
 
-def renewal_edges(subs: DataFrame, max_gap_days: int = 31) -> DataFrame:
-    """(a, b) where b starts 1 to ``max_gap_days`` days after a ends, same account."""
-    p = _periods(subs)
+def renewal_days(periods: DataFrame, max_gap_days: int = 31) -> DataFrame:
+    """``(account_id, e, s)``: days on which a contract of the account ends and another starts 1 to ``max_gap_days`` later.
+
+    Works on distinct days, so it grows with an account's days and not with pairs of its subscriptions.
+    """
     w = max_gap_days
-    ends = (p.where(F.col("e").isNotNull())
+    ends = (periods.where(F.col("e").isNotNull()).select("account_id", "e").distinct()
             .withColumn("_b", F.explode(F.array_distinct(F.array(
-                _block(F.date_add("e", 1), w), _block(F.date_add("e", w), w)))))
-            .select(F.col("subscription_id").alias("src"), F.col("account_id").alias("a_acct"),
-                    F.col("e").alias("a_e"), "_b"))
-    starts = p.select(F.col("subscription_id").alias("dst"), F.col("account_id").alias("b_acct"),
-                      F.col("s").alias("b_s"), _block(F.col("s"), w).alias("_sb"))
-    gap = F.datediff("b_s", "a_e")
-    return (ends.join(starts, (F.col("a_acct") == F.col("b_acct")) & (F.col("_b") == F.col("_sb")))
-            .where((gap >= 1) & (gap <= w)).select("src", "dst"))
+                _block(F.date_add("e", 1), w), _block(F.date_add("e", w), w))))))
+    starts = periods.select("account_id", "s").distinct().withColumn("_b", _block(F.col("s"), w))
+    return (ends.join(starts, ["account_id", "_b"])
+            .where(F.datediff("s", "e").between(1, w)).select("account_id", "e", "s"))
 
 
 def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -92,10 +90,11 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
     und = (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
            .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
            .where(F.col("a") != F.col("b")).distinct().checkpoint())
-    labels = nodes.select(F.col("id"), F.col("id").alias("label")).checkpoint()
+    labels = nodes.groupBy("id").agg(F.min("id").alias("label")).checkpoint()
     while True:
-        sent = und.join(labels, und["a"] == labels["id"]).select(F.col("b").alias("id"), "label")
-        merged = labels.unionByName(sent).groupBy("id").agg(F.min("label").alias("label"))
+        near = (und.join(labels.select(F.col("id").alias("a"), "label"), "a")
+                .groupBy(F.col("b").alias("id")).agg(F.min("label").alias("_near")))
+        merged = labels.join(near, "id", "left").select("id", F.least("label", "_near").alias("label"))
         hop = merged.select(F.col("id").alias("_l"), F.col("label").alias("_ll"))
         jumped = (merged.join(hop, merged["label"] == hop["_l"], "left")
                   .select("id", F.least("label", F.coalesce("_ll", "label")).alias("label"))
@@ -110,17 +109,30 @@ def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame
 def renewal_chains(spark: SparkSession, subs: DataFrame, max_gap_days: int = 31) -> DataFrame:
     """Each subscription's renewal chain: the connected group of the renewal
     relation, with its smallest id, size, earliest start and latest end (NULL
-    when any member is open)."""
+    when any member is open).
+
+    All contracts that end on a day with a renewal are in one chain, and so are all that start on such a
+    day. The graph therefore has these days as nodes; subscriptions only link their own two days.
+    """
+    shared_dir(spark)
     p = _periods(subs)
-    labels = connected_components(spark, p.select(F.col("subscription_id").alias("id")),
-                                  renewal_edges(subs, max_gap_days))
-    members = p.join(labels, p["subscription_id"] == labels["id"]).drop("id")
+    days = renewal_days(p, max_gap_days).select(
+        "account_id", "e", "s", F.concat_ws(" ", F.lit("end"), "e", "account_id").alias("_ended"),
+        F.concat_ws(" ", F.lit("start"), "s", "account_id").alias("_started")).checkpoint()
+    members = (p.join(days.select("account_id", "e", "_ended").distinct(), ["account_id", "e"], "left")
+               .join(days.select("account_id", "s", "_started").distinct(), ["account_id", "s"], "left"))
+    edges = (days.select(F.col("_ended").alias("src"), F.col("_started").alias("dst"))
+             .unionByName(members.where("_ended IS NOT NULL AND _started IS NOT NULL")
+                          .select(F.col("_ended").alias("src"), F.col("_started").alias("dst"))))
+    nodes = days.select(F.col("_ended").alias("id")).union(days.select("_started"))
+    labels = connected_components(spark, nodes, edges)
+    members = (members.withColumn("id", F.coalesce("_ended", "_started")).join(labels, "id", "left")
+               .withColumn("label", F.coalesce("label", F.concat_ws(" ", F.lit("alone"), "subscription_id"))))
     chains = (members.groupBy("label")
-              .agg(F.count(F.lit(1)).alias("chain_length"), F.min("s").alias("chain_start"),
-                   F.max("e").alias("_max_end"), F.max(F.col("e").isNull()).alias("_open")))
+              .agg(F.min("subscription_id").alias("chain_id"), F.count(F.lit(1)).alias("chain_length"),
+                   F.min("s").alias("chain_start"), F.max("e").alias("_max_end"), F.max(F.col("e").isNull()).alias("_open")))
     return (members.join(chains, "label")
-            .select("subscription_id", "account_id", F.col("label").alias("chain_id"),
-                    "chain_length", "chain_start",
+            .select("subscription_id", "account_id", "chain_id", "chain_length", "chain_start",
                     F.when(~F.col("_open"), F.col("_max_end")).alias("chain_end")))
 
 

@@ -25,13 +25,10 @@ def current_usage(usage: DataFrame) -> DataFrame:
     """Current version of each usage record: per ``usage_id`` the row with the
     latest ``loaded_at``; rows equal in both are copies, kept once.
 
-    A hash aggregate with ``max_by`` (partial per task, no sort), rather than a
-    window over all usage rows.
+    One shuffle by ``usage_id``, carrying only the columns that the query reads.
     """
-    others = [c for c in usage.columns if c != "usage_id"]
-    return (usage.groupBy("usage_id")
-            .agg(F.max_by(F.struct(*others), "loaded_at").alias("_r"))
-            .select("usage_id", *[F.col("_r")[c].alias(c) for c in others]))
+    newest = Window.partitionBy("usage_id").orderBy(F.desc_nulls_last("loaded_at"))
+    return usage.withColumn("_nth", F.row_number().over(newest)).where("_nth = 1").drop("_nth")
 
 
 def feature_adoption_monthly(usage: DataFrame, subs: DataFrame) -> DataFrame:

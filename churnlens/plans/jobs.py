@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.operators import (
-    audit, checks, churn, credits, intervals, leakage, quality, reports, revenue, support, usage,
+    audit, checks, churn, credits, forecasts, intervals, leakage, quality, reports, revenue, support, usage,
 )
 from churnlens.operators.timeline import horizon
 from churnlens.session import work_path
@@ -426,3 +426,29 @@ def churn_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     model.write().overwrite().save(work_path(spark, "models", "churn_risk", f"auc-{auc:.4f}"))
     logging.getLogger(__name__).warning("churn_risk_model test AUC %.4f", auc)
     return scores
+
+
+# -- forecasts and segments ------------------------------------------------------------------------
+
+def usage_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each subscription's monthly usage for the next three months."""
+    return forecasts.usage_forecast(staged(spark, source_dir, "subscriptions"), staged(spark, source_dir, "feature_usage"))
+
+
+def mrr_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Next quarter's expected and actual monthly revenue per account, from the published monthly mart."""
+    return forecasts.mrr_forecast(monthly_account_revenue(spark, source_dir))
+
+
+def account_segmentation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts in behavioural segments; logs how well the segments are separated."""
+    import logging
+
+    from churnlens.operators import segments
+
+    activity = segments.account_activity(
+        read_table(spark, source_dir, "accounts"), staged(spark, source_dir, "subscriptions"),
+        current_usage(spark, source_dir), read_table(spark, source_dir, "support_tickets"))
+    rows, silhouette = segments.segment_accounts(activity)
+    logging.getLogger(__name__).warning("account_segmentation silhouette %.3f", silhouette)
+    return rows
