@@ -1,18 +1,24 @@
-"""Quality filter: perplexity under a Kneser-Ney model of trusted text."""
+"""Quality filter: perplexity under a Kneser-Ney model of trusted text.
+
+Word pairs are counted over all trusted texts in a table that grows with them and stays in shards. What a pair's
+counts leave over goes to a small model of spelling, which knows every word.
+"""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.llm.common import byte_blocks
+from churnlens.session import work_path
 
 ORDER = 4
 SYMBOL_BITS = 6
@@ -22,6 +28,16 @@ MARKS = [".", ",", "'\"", "-", "()[]{}<>", "!", "?", ":;", "#", "$", "%", "&", "
 QUANTILE = 0.99
 MARGIN = 1.15
 PRIOR_BYTES = 100
+SHARD_BYTES = 24_000_000
+BLOCK_BYTES = 6_000_000
+PIECE_BYTES = 1 << 18
+COMMON = 2000
+IS_BLANK = np.zeros(256, bool)
+IS_BLANK[[9, 10, 11, 12, 13, 32]] = True
+GEAR = np.random.default_rng(11).integers(1 << 63, size=256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+GEAR[IS_BLANK] = 0
+STEP = 0x9E3779B97F4A7C15
+HALF = np.uint64(32)
 
 
 def symbol_table() -> np.ndarray:
@@ -51,10 +67,10 @@ def gram_codes(text: str | None) -> Iterator[np.ndarray]:
 
 
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compresses texts for the exchange; Spark's own compression hardly shrinks prose."""
+    """Compresses texts for an exchange; Spark's own compression hardly shrinks prose."""
     pack = zstandard.ZstdCompressor(level=3).compress
     for b in batches:
-        yield pa.RecordBatch.from_arrays([b["doc_id"], pa.array([pack((t.as_py() or "").encode("utf-8", "surrogatepass")) for t in b["text"]], pa.binary())], ["doc_id", "packed"])
+        yield pa.RecordBatch.from_arrays([b["doc_id"], b["doc"], pa.array([pack((t.as_py() or "").encode("utf-8", "surrogatepass")) for t in b["text"]], pa.binary())], ["doc_id", "doc", "packed"])
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,15 +83,12 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen].astype(np.int64))], ["gram", "n"])
 
 
-def train(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
-    """Interpolated modified Kneser-Ney model of the trusted texts: minus the log probability of each gram's last symbol.
+def spelling(texts: DataFrame) -> np.ndarray:
+    """Interpolated modified Kneser-Ney model of how ``packed`` texts spell: minus the log probability of each gram's last symbol.
 
-    The counts are over all texts whose ``doc_id`` is in ``trusted``. For each order they are joined with the sums of their contexts, in Spark,
-    partitioned by context. The alphabet has 64 symbols, so a model has at most 64**4 entries (32 MB) however
-    large the corpus is; only this table comes to the driver.
+    For each order the counts are joined with the sums of their contexts, in Spark, partitioned by context. The
+    alphabet has 64 symbols, so this part of the model has at most 64**4 entries (32 MB); only it comes to the driver.
     """
-    # Labels grow with the documents, so this join is planned alike at every size.
-    texts = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_packed, "doc_id long, packed binary").join(trusted.hint("merge"), "doc_id")
     grams = texts.select("packed").mapInArrow(_count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).checkpoint()
     orders = []
     for order in range(ORDER, 0, -1):
@@ -102,14 +115,232 @@ def train(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     return (-np.log(np.maximum(p, 1e-9))).astype(np.float16)
 
 
-def surprise(docs: DataFrame, shared: Broadcast) -> DataFrame:
-    """Adds ``_nats``, minus the log probability of the whole text under a shared model."""
-    @F.pandas_udf("double")
-    def nats(text: pd.Series) -> pd.Series:
-        table = shared.value
-        return pd.Series([sum(float(table[c].sum(dtype=np.float64)) for c in gram_codes(t)) for t in text], dtype="float64")
+@lru_cache(1)
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of ``STEP`` and of its inverse, modulo 2**64."""
+    return tuple(np.cumprod(np.r_[np.uint64(1), np.full(n - 1, x, np.uint64)]) for x in (STEP, pow(STEP, -1, 1 << 64)))
+
+
+def word_hashes(b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where words begin and their 32-bit hashes. A character of a script written without blanks begins a word."""
+    blank = IS_BLANK[b]
+    at = np.flatnonzero(~blank & (np.r_[True, blank[:-1]] | (b >= 0xE3)))
+    up, down = powers(1 << max(len(b), PIECE_BYTES + 1).bit_length())
+    total = np.r_[np.uint64(0), np.cumsum(GEAR[b] * up[:len(b)])]
+    h = (total[np.r_[at[1:], len(b)]] - total[at]) * down[at]
+    return at, (h ^ h >> HALF) * np.uint64(0xD6E8FEB86659FD93) >> HALF
+
+
+def _common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words that are at least one in ``COMMON`` of some texts, with their counts; the bytes of all texts stand under -1."""
+    def counted(data: bytes) -> pa.RecordBatch:
+        word, n = np.unique(word_hashes(np.frombuffer(data, np.uint8))[1], return_counts=True)
+        often = n * COMMON >= n.sum()
+        return pa.RecordBatch.from_arrays([pa.array(np.r_[-1, word[often].astype(np.int64)]), pa.array(np.r_[len(data), n[often]])], ["word", "n"])
+
+    held, size, unpack = [], 0, zstandard.ZstdDecompressor().decompress
+    for b in batches:
+        for packed in b["packed"]:
+            held.append(unpack(packed.as_py()))
+            size += len(held[-1])
+            if size >= PIECE_BYTES:
+                yield counted(b" ".join(held))
+                held, size = [], 0
+    if size:
+        yield counted(b" ".join(held))
+
+
+def words_of(pieces: list[bytes], table: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For each word of some pieces of text: its piece, the word before (0 at the start), the word, and what spelling it costs; then the cost of each whole piece."""
+    b = np.frombuffer(b"   ".join([b"", *pieces, b""]), np.uint8)
+    begin = np.cumsum([3, *(len(p) + 3 for p in pieces)])
+    s, code = SYMBOLS[b], 0
+    for k in range(ORDER):
+        code = code << SYMBOL_BITS | s[k:len(s) - ORDER + 1 + k]
+    cost = np.r_[np.zeros(ORDER - 1), table[code]]
+    upto = np.r_[0, np.cumsum(cost)]
+    whole = upto[begin[1:] - 3] - upto[begin[:-1]]
+    blank = IS_BLANK[b]
+    cost[blank & np.r_[True, blank[:-1]]] = 0  # a word ends with one blank
+    upto = np.r_[0, np.cumsum(cost)]
+    at, word = word_hashes(b)
+    piece = np.searchsorted(begin, at, "right") - 1
+    before = np.r_[np.uint64(0), word[:-1]][:len(word)]
+    before[np.r_[True, piece[1:] != piece[:-1]][:len(word)]] = 0
+    return piece, before, word, upto[np.r_[at[1:], len(b)][:len(at)]] - upto[at], whole
+
+
+def _planes(x: np.ndarray) -> bytes:
+    """An array's first bytes, then its second ones and so on, which compress better."""
+    return np.ascontiguousarray(x).view(np.uint8).reshape(len(x), x.itemsize).T.tobytes()
+
+
+def packed_pairs(key: np.ndarray, doc: np.ndarray, n: np.ndarray, nats: np.ndarray) -> bytes:
+    """Sorted pairs of a block of documents, small enough to be exchanged."""
+    low, code = np.unique((key & np.uint64(0xFFFFFFFF)).astype(np.uint32), return_inverse=True)
+    columns = [np.diff((key >> HALF).astype(np.uint32), prepend=np.uint32(0)), code.astype(np.uint32), doc.astype(np.uint32), n.astype(np.uint32), nats.astype(np.float16), np.diff(low, prepend=np.uint32(0))]
+    return zstandard.ZstdCompressor(level=3).compress(np.array([len(key), len(low)], np.int64).tobytes() + b"".join(map(_planes, columns)))
+
+
+def unpacked_pairs(data: bytes) -> tuple[np.ndarray, ...]:
+    raw = zstandard.ZstdDecompressor().decompress(data)
+    rows, words = np.frombuffer(raw, np.int64, 2).tolist()
+    at, out = 16, []
+    for kind, n in ((np.uint32, rows),) * 4 + ((np.float16, rows), (np.uint32, words)):
+        size = np.dtype(kind).itemsize
+        out.append(np.ascontiguousarray(np.frombuffer(raw, np.uint8, n * size, at).reshape(size, n).T).view(kind).reshape(n))
+        at += n * size
+    high, low = np.cumsum(out[0], dtype=np.uint32), np.cumsum(out[5], dtype=np.uint32)
+    return high.astype(np.uint64) << HALF | low[out[1]], out[2].astype(np.int64), out[3].astype(np.int64), out[4].astype(np.float64)
+
+
+class PairCounts:
+    """The part of the pair table that one shard holds.
+
+    A pair's key begins with the word before, so that a shard has all pairs of it. Very common words are the
+    exception (``spread``): their pairs are dealt by the second word, and their sums come from all shards.
+    """
+
+    def __init__(self, blocks: list[bytes], spread: bool):
+        parts = [(k[c > 0], n[c > 0], c[c > 0]) for k, _, n, c in map(unpacked_pairs, blocks)]
+        key, n, nats = (np.concatenate(x) if parts else np.zeros(0, t) for x, t in zip(zip(*parts) if parts else ((),) * 3, (np.uint64, np.int64, float)))
+        self.spread = spread
+        self.key, first, place = np.unique(key, return_index=True, return_inverse=True)
+        self.n, self.nats = np.bincount(place, n, len(self.key)), nats[first]
+        self.before, place = np.unique(self.context(self.key), return_inverse=True)
+        self.total, self.kinds = np.bincount(place, self.n, len(self.before)), np.bincount(place, minlength=len(self.before))
+
+    def context(self, key: np.ndarray) -> np.ndarray:
+        return key & np.uint64(0xFFFFFFFF) if self.spread else key >> HALF
+
+    def gains(self, block: bytes, discount: float) -> np.ndarray:
+        """What the pairs change in the cost of each document of a block. A trusted document's own words don't count for it."""
+        key, doc, times, cost = unpacked_pairs(block)
+        if not len(self.key) or not len(key):
+            return np.zeros(0)
+        at = np.minimum(np.searchsorted(self.key, key), len(self.key) - 1)
+        n, own = np.where(self.key[at] == key, self.n[at], 0.0), np.flatnonzero(cost > 0)
+        n[own] -= times[own]
+        context = self.context(key)
+        place = np.minimum(np.searchsorted(self.before, context), len(self.before) - 1)
+        known = self.before[place] == context
+        total, kinds = np.where(known, self.total[place], 0.0), np.where(known, self.kinds[place], 0.0)
+        _, group = np.unique(place[own] * (doc.max() + 1) + doc[own], return_inverse=True)
+        total[own] -= np.bincount(group, times[own])[group] if len(own) else 0
+        kinds[own] -= np.bincount(group, n[own] <= 0)[group] if len(own) else 0
+        total, seen = np.maximum(total, 1), total > 0
+        p = np.maximum(n - discount, 0) / total * np.exp(np.minimum(self.nats[at], 600)) + discount * kinds / total
+        return np.bincount(doc, np.where(seen, -np.log(np.maximum(p, 1e-9)), 0) * times)
+
+
+def costs(texts: DataFrame, often: dict[int, int], table: Broadcast) -> DataFrame:
+    """``doc``, ``nats`` (minus the log probability of the text) and ``good`` of ``packed`` texts that aren't empty.
+
+    Every document's word pairs go to the shards of the pair table, summed up and packed by blocks of documents.
+    There the trusted ones are counted and all are looked up; one sum for each document comes back. ``often``
+    has the most common words and, under -1, the bytes of all texts.
+    """
+    spark, often = texts.sparkSession, dict(often)
+    shards = max(12, -(-often.pop(-1, 0) // SHARD_BYTES))
+    common = np.array(sorted({0, *often}), np.uint64)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack, number = zstandard.ZstdDecompressor().decompress, TaskContext.get().partitionId() << 32
+        docs, good, pieces, owners, size, parts, nats = [], [], [], [], 0, [], []
+
+        def read() -> None:
+            piece, before, word, cost, whole = words_of(pieces, table.value)
+            parts.append((np.array(owners, np.int32)[piece], before.astype(np.uint32), word.astype(np.uint32), cost.astype(np.float32)))
+            nats.append((np.array(owners), whole))
+
+        def block() -> pa.RecordBatch:
+            doc, before, word, cost = map(np.concatenate, zip(*parts))
+            trusted, rows = np.array(good), []
+            cost = np.where(trusted[doc], np.maximum(cost, np.float32(0.01)), np.float32(0))
+            usual = np.isin(before, common)
+            for spread, rest in ((0, ~usual), (1, usual)):
+                first, second = (word, before) if spread else (before, word)
+                key = first[rest].astype(np.uint64) << HALF | second[rest]
+                order = np.argsort(key, kind="stable")
+                key, d, c = key[order], doc[rest][order], cost[rest][order]
+                new = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]) | (d[1:] != d[:-1])][:len(key)])
+                n = np.diff(np.r_[new, len(key)])
+                key, d, c = key[new], d[new], c[new]
+                cuts = np.searchsorted((key >> HALF) * np.uint64(shards) >> HALF, np.arange(shards + 1, dtype=np.uint64))
+                rows += [(k, number, spread, packed_pairs(key[a:b], d[a:b], n[a:b], c[a:b])) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
+            whole = np.bincount(np.concatenate([o for o, _ in nats]), np.concatenate([x for _, x in nats]), len(docs))
+            rows.append((number % shards, number, 2, np.array(docs, np.int64).tobytes() + whole.tobytes() + trusted.tobytes()))
+            return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), (pa.int32(), pa.int64(), pa.int32(), pa.binary()))], ["shard", "block", "kind", "data"])
+
+        held = 0
+        for b in batches:
+            for doc, packed, trust in zip(b["doc"].to_pylist(), b["packed"], b["good"].to_pylist()):
+                data = unpack(packed.as_py())
+                if not data:
+                    continue
+                docs.append(doc)
+                good.append(bool(trust))
+                for _, piece in byte_blocks(data.decode("utf-8", "surrogatepass")):
+                    pieces.append(piece)
+                    owners.append(len(docs) - 1)
+                    size += len(piece)
+                    if size >= PIECE_BYTES:
+                        read()
+                        held, size, pieces, owners = held + size, 0, [], []
+                if held >= BLOCK_BYTES:
+                    if pieces:
+                        read()
+                    yield block()
+                    number += 1
+                    docs, good, pieces, owners, size, parts, nats, held = [], [], [], [], 0, [], [], 0
+        if pieces:
+            read()
+        if docs:
+            yield block()
+
+    # Both passes read the same exchange.
+    dealt = (texts.mapInArrow(send, "shard int, block long, kind int, data binary").rdd
+             .map(lambda r: (r[0], (r[1], r[2], bytes(r[3])))).partitionBy(shards, int))
+
+    def held_by(rows) -> tuple[list, list[PairCounts]]:
+        rows = [r for _, r in rows]
+        return rows, [PairCounts([d for _, kind, d in rows if kind == spread], bool(spread)) for spread in (0, 1)]
+
+    def summed(rows):
+        _, counts = held_by(rows)
+        once, twice = (sum(int((c.n == k).sum()) for c in counts) for k in (1, 2))
+        yield once, twice, counts[1].before, counts[1].total, counts[1].kinds
+
+    found = dealt.mapPartitions(summed).collect()
+    once, twice = sum(x[0] for x in found), sum(x[1] for x in found)
+    discount = once / (once + 2 * twice) if once and twice else 0.75
+    before, place = np.unique(np.concatenate([x[2] for x in found]), return_inverse=True)
+    total, kinds = (np.bincount(place, np.concatenate([x[k] for x in found]), len(before)) for k in (3, 4))
+
+    def looked_up(rows):
+        rows, counts = held_by(rows)
+        at = np.searchsorted(before, counts[1].before)
+        counts[1].total, counts[1].kinds = total[at], kinds[at]
+        for block, kind, data in rows:
+            if kind == 2:
+                yield block, (None, data)
+                continue
+            gain = counts[kind].gains(data, discount)
+            docs = np.flatnonzero(gain)
+            yield block, (docs.astype(np.uint32).tobytes(), gain[docs].astype(np.float32).tobytes())
+
+    def added(group):
+        parts = list(group[1])
+        data = next(d for docs, d in parts if docs is None)
+        n = len(data) // 17
+        nats = np.frombuffer(data, np.float64, n, 8 * n).copy()
+        for docs, gain in parts:
+            if docs is not None:
+                nats[np.frombuffer(docs, np.uint32)] += np.frombuffer(gain, np.float32)
+        return zip(np.frombuffer(data, np.int64, n).tolist(), np.maximum(nats, 0).tolist(), np.frombuffer(data, bool, n, 16 * n).tolist())
 
-    return docs.withColumn("_nats", nats("text"))
+    rows = dealt.mapPartitions(looked_up).groupByKey(shards).flatMap(added)
+    return spark.createDataFrame(rows, "doc long, nats double, good boolean", verifySchema=False).groupBy("doc").agg(F.min("nats").alias("_nats"), F.max("good").alias("_good"))
 
 
 def language() -> Column:
@@ -127,11 +358,21 @@ def rated(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE, margin
     A text's average is taken together with ``PRIOR_BYTES`` bytes as usual in its language, so that a few odd
     words don't condemn a short text. Null and empty texts are kept.
     """
-    trusted = (labels.groupBy("doc_id").agg(F.min("quality").alias("q"), F.max("toxic").alias("t")).where("q = 1 and t = 0").select("doc_id"))
-    model = docs.sparkSession.sparkContext.broadcast(train(docs, trusted))
+    trusted = (labels.groupBy("doc_id").agg(F.min("quality").alias("q"), F.max("toxic").alias("t")).where("q = 1 and t = 0")
+               .select(F.col("doc_id").cast("long"), F.lit(True).alias("good")))
+    spark, key = docs.sparkSession, F.xxhash64("doc_id", "text")
+    packed = docs.select(F.col("doc_id").cast("long"), key.alias("doc"), "text").mapInArrow(_packed, "doc_id long, doc long, packed binary")
+    often = packed.select("packed").mapInArrow(_common, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n")).limit(COMMON).collect()
+    # As stored tables their sizes are known when the joins with them are planned; texts move only if they are large.
+    folder = work_path(spark, "quality", uuid.uuid4().hex)
+    trusted.write.parquet(f"{folder}/trusted")
+    texts = packed.join(spark.read.parquet(f"{folder}/trusted"), "doc_id", "left")
+    model = spark.sparkContext.broadcast(spelling(texts.where("good")))
+    costs(texts, {r["word"]: r["n"] for r in often}, model).write.parquet(f"{folder}/costs")
     lang, size = language(), F.coalesce(F.octet_length("text"), F.lit(0))
-    known = (surprise(docs, model).select("doc_id", lang.alias("_lang"), size.alias("_bytes"), "_nats")
-             .join(trusted, "doc_id", "left_semi").checkpoint())
+    rows = (docs.withColumns({"_doc": key, "_lang": lang, "_bytes": size})
+            .join(spark.read.parquet(f"{folder}/costs").withColumnRenamed("doc", "_doc"), "_doc", "left").withColumn("_nats", F.coalesce("_nats", F.lit(0.0))))
+    known = rows.where("_good").select("_lang", "_bytes", "_nats").checkpoint()
     usual = known.groupBy("_lang").agg((F.sum("_nats") / F.greatest(F.sum("_bytes"), F.lit(1))).alias("_usual"))
     everywhere = known.agg(F.sum("_nats") / F.greatest(F.sum("_bytes"), F.lit(1))).first()[0]
     prior = F.coalesce("_usual", F.lit(everywhere).cast("double"), F.lit(0.0))
@@ -139,7 +380,6 @@ def rated(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE, margin
     limits = (known.join(F.broadcast(usual), "_lang").groupBy("_lang", "_usual")
               .agg((F.percentile_approx(perplexity, quantile, 10_000) * margin).alias("_most")).checkpoint())
     highest = limits.agg(F.max("_most")).first()[0]
-    rows = surprise(docs, model).withColumns({"_lang": lang, "_bytes": size}).join(F.broadcast(limits), "_lang", "left")
-    return rows.withColumns({"perplexity": perplexity, "most": F.coalesce("_most", F.lit(highest).cast("double"))}).withColumn(
+    return rows.join(F.broadcast(limits), "_lang", "left").withColumns({"perplexity": perplexity, "most": F.coalesce("_most", F.lit(highest).cast("double"))}).withColumn(
         "keep", F.coalesce(F.col("perplexity") <= F.col("most"), F.lit(True)) | (F.col("_bytes") == 0)).drop(
-        "_lang", "_bytes", "_nats", "_usual", "_most")
+        "_doc", "_lang", "_bytes", "_nats", "_good", "_usual", "_most")

@@ -131,6 +131,30 @@ def test_quality_keeps_trusted_prose_and_rejects_junk(spark, docs):
     assert quality.rated(df, labels.where("false")).where("not keep").count() == 0
 
 
+def test_more_trusted_text_teaches_more_word_pairs(spark, docs):
+    r = random.Random(3)
+    words = ["".join(r.choice("abcdefgh") for _ in range(6)) for _ in range(400)]
+    follows = {w: r.sample(words, 2) for w in words}
+
+    def prose(n):
+        out = [r.choice(words)]
+        while len(out) < n:
+            out.append(r.choice(follows[out[-1]]))
+        return out
+
+    good = [(k, " ".join(prose(150))) for k in range(80)]
+    ordered = prose(200)
+    mixed = r.sample(ordered, len(ordered))
+    df = docs([*good, (100, " ".join(ordered)), (101, " ".join(mixed))])
+
+    def perplexities(n):
+        labels = spark.createDataFrame([(k, 1, 0) for k in range(n)], "doc_id long, quality int, toxic int")
+        return {x.doc_id: x.perplexity for x in quality.rated(df, labels).where("doc_id >= 100").collect()}
+
+    few, many = perplexities(8), perplexities(80)
+    assert many[100] < 0.8 * many[101] and many[100] < 0.8 * few[100]
+
+
 def test_licences(docs):
     s = licenses.SENTENCES
     mit = "/*\n * " + s["mit-grant"].replace("copy of", "copy\n * of") + "\n *\n * " + s["mit-keep-notice"] + "\n */"
