@@ -25,6 +25,13 @@ SENTENCES = {
     "bsd-source": 'Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.',
     "bsd-binary": 'Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.',
     "bsd-no-endorsement": 'Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.',
+    "gpl2-grant": 'This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.',
+    "lgpl21-grant": 'This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.',
+    "agpl3-grant": 'This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.',
+    "mpl2-notice": 'This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.',
+    "isc-grant": 'Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.',
+    "boost-notice": 'Distributed under the Boost Software License, Version 1.0.',
+    "unlicense": 'This is free and unencumbered software released into the public domain.',
 }
 
 # A rule holds when its sentences follow each other among a text's known sentences.
@@ -42,30 +49,43 @@ RULES = [
     ("CC-BY-SA-4.0", ["cc-by-sa-notice"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-no-endorsement"]),
+    ("GPL-2.0", ["gpl2-grant", "gpl-no-warranty"]),
+    ("LGPL-2.1", ["lgpl21-grant"]),
+    ("AGPL-3.0", ["agpl3-grant"]),
+    ("MPL-2.0", ["mpl2-notice"]),
+    ("ISC", ["isc-grant"]),
+    ("BSL-1.0", ["boost-notice"]),
+    ("Unlicense", ["unlicense"]),
 ]
 
 # Every known sentence has one of these words.
-CUE = "(?i)licen[sc]|permission|redistribut|copyright|warranty|contributors"
-LINE_MARKS = r"(?m)^[ \t#*/;%-]+|^[ \t]*\(?[0-9a-z][.)][ \t]+"
+CUE = "(?i)licen[sc]|permission|redistribut|copyright|warranty|contributors|unencumbered"
+LINE_MARKS = r"(?m)^[ \t#*/;%-]*+(?:\(?[0-9a-z][.)][ \t]+)?"
+# Where a sentence may end; a known one may also go on there, as wrapped lines and set-off addresses do.
 SENTENCE_END = r"(?<=[.!?:;])\s+(?=[A-Z])|\n\s*\n|\n(?=[A-Z][a-z])"
 
 
 def normalised(sentence: Column) -> Column:
     """Lower case, with one blank for anything but letters, digits and inner full stops."""
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^a-z0-9.]+|\.(?![a-z0-9])", " "))
+    return F.trim(F.regexp_replace(F.lower(sentence), r"(?:[^a-z0-9.]|\.(?![a-z0-9]))+", " "))
 
 
 def scan(docs: DataFrame, sentences: dict[str, str] = SENTENCES, rules: list[tuple[str, list[str]]] = RULES) -> DataFrame:
     """``doc_id`` with the known ``sentences`` of its text, in order, and the ``licenses`` whose rules they meet.
 
-    Texts are cut into sentences, freed of comment marks, case, punctuation and line breaks, and looked up. A rule
+    Texts are freed of comment marks, list numbers, case, punctuation and line breaks. A known sentence counts where
+    it stands between two possible sentence ends. A rule
     inside a longer rule that also holds is not reported. A text without any, null or empty has two empty lists.
     Repeated rows are scanned each; other columns are ignored.
     """
     known = docs.sparkSession.range(1).select(*(normalised(F.lit(s)).alias(k) for k, s in sentences.items())).first().asDict()
     names = F.create_map(*(F.lit(x) for k, s in known.items() for x in (s, k)))
     lines = F.regexp_replace("text", LINE_MARKS, "")
-    found = F.filter(F.transform(F.split(lines, SENTENCE_END), lambda s: F.element_at(names, F.regexp_replace(normalised(s), " +", " "))), lambda s: s.isNotNull())
+    plain = F.regexp_replace(F.lower(F.regexp_replace(lines, SENTENCE_END, "\x01")), r"[^a-z0-9.\x01]+|\.(?![a-z0-9])", " ")
+    plain = F.concat(F.lit("\n"), F.regexp_replace(F.regexp_replace(plain, r" *\x01[ \x01]*", "\n"), " +", " "), F.lit("\n"))
+    longest_first = sorted(known.values(), key=len, reverse=True)
+    pattern = r"(?<=\n ?)(?:" + "|".join(s.replace(".", r"\.").replace(" ", r"[ \n]") for s in longest_first) + r")(?= ?\n)"
+    found = F.transform(F.regexp_extract_all(plain, F.lit(pattern), F.lit(0)), lambda s: F.element_at(names, F.translate(s, "\n", " ")))
     rows = docs.select("doc_id", F.when(F.col("text").rlike(CUE), found).otherwise(F.array().cast("array<string>")).alias("sentences"))
     order = F.concat(F.lit(","), F.array_join("sentences", ","), F.lit(","))
     marks = [f",{','.join(names)}," for _, names in rules]

@@ -165,6 +165,31 @@ def test_licences(docs):
     assert got == {1: ["MIT"], 2: ["MIT"], 3: ["BSD-2-Clause"], 4: ["BSD-3-Clause"], 5: [], 6: [], 7: [], 8: [], 9: ["Apache-2.0"]}
 
 
+def test_licence_headers_as_published(docs):
+    apache = """# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+#
+# Unless required by applicable law or agreed to in writing, software"""
+    bsd = """/*
+ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions
+ * are met:
+ * 1. Redistributions of source code must retain the above copyright
+ *    notice, this list of conditions and the following disclaimer.
+ * 2. Redistributions in binary form must reproduce the above copyright
+ *    notice, this list of conditions and the following disclaimer in the
+ *    documentation and/or other materials provided with the distribution.
+ */"""
+    mpl = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this file"""
+    rows = [(1, apache), (2, bsd), (3, mpl), (4, "Licensed under the Apache\nLicense, Version 2.0."), (5, "It is not licensed under the MIT License.")]
+    got = {r.doc_id: r.licenses for r in licenses.scan(docs(rows)).collect()}
+    assert got == {1: ["Apache-2.0"], 2: ["BSD-2-Clause"], 3: ["MPL-2.0"], 4: ["Apache-2.0"], 5: []}
+
+
 def test_fingerprints_follow_edits(odd):
     df, rows = odd
     got = sorted(syncmers.edit_report(df).collect(), key=lambda r: (r.doc_id is None, r.doc_id or 0))
