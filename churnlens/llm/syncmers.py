@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 KEPT = 64
-# Words; a run of over 16 characters, as in scripts without blanks, falls into parts.
-LETTERS = r"[^\x09-\x0D\x20]{1,16}"
+# Words, and single characters of scripts written without blanks.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+LETTERS = rf"[{UNSPACED}]|[^\x09-\x0D\x20{UNSPACED}]+"
 LAST = (1 << 63) - 1
 
 
@@ -16,41 +17,53 @@ def short(h: Column) -> Column:
     return F.shiftright(h, 32).cast("int")
 
 
-def with_sketch(docs: DataFrame, text: str, out: str) -> DataFrame:
-    """Adds ``out``: the smallest 64 hashes of the text's closed syncmers.
+def with_anchors(docs: DataFrame, text: str, out: str) -> DataFrame:
+    """Adds ``out``: all closed syncmers of the text in order, each with ``position``, its first word's number from 0, and ``hash``.
 
     The letters are words and a k-mer is three of them. It is a closed syncmer if the smallest hash of a single
     word, its inner substring, stands first or last. That depends on the three words alone, so an edit changes
-    only the anchors that it touches. A text of one or two words is one anchor.
+    only the anchors that it touches. A text with words but no syncmer has one anchor over all its words.
     """
     h = F.col("_h")
     words = docs.withColumn("_h", F.transform(F.regexp_extract_all(text, F.lit(LETTERS), F.lit(0)), lambda w: F.xxhash64(w)))
 
     def anchor(x: Column, i: Column) -> Column:
         first, middle = F.get(h, i - 2), F.get(h, i - 1)
-        return F.when((i > 1) & (F.least(first, x) <= middle), short(F.xxhash64(first, middle, x)))
+        return F.when((i > 1) & (F.least(first, x) <= middle), F.struct((i - 2).alias("position"), short(F.xxhash64(first, middle, x)).alias("hash")))
 
-    anchors = F.when(F.size(h) > 2, F.array_compact(F.transform(h, anchor))).when(
-        F.size(h) > 0, F.array(short(F.xxhash64(h)))).otherwise(F.array().cast("array<int>"))
-    return words.withColumn(out, anchors).drop("_h").withColumn(out, F.slice(F.sort_array(F.array_distinct(out)), 1, KEPT))
+    whole = F.array(F.struct(F.lit(0).alias("position"), short(F.xxhash64(h)).alias("hash")))
+    found = words.withColumn(out, F.array_compact(F.transform(h, anchor)))
+    return found.withColumn(out, F.when((F.size(out) == 0) & (F.size(h) > 0), whole).otherwise(F.col(out))).drop("_h")
 
 
-def as_text(sketch: str) -> Column:
+def anchors(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``position`` and ``hash`` of every anchor; a join by ``hash`` finds and locates shared passages."""
+    found = with_anchors(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("_text")), "_text", "_anchors")
+    # The plain inline() filters by the size of its input first, and so would make the anchors twice.
+    return found.select("doc_id", F.inline_outer("_anchors")).where("hash is not null")
+
+
+def sketch(found: str) -> Column:
+    """The smallest 64 hashes of some anchors, a short fingerprint."""
+    return F.slice(F.sort_array(F.array_distinct(F.col(found)["hash"])), 1, KEPT)
+
+
+def as_text(hashes: Column) -> Column:
     """Eight hex digits for each hash."""
-    return F.lower(F.array_join(F.transform(sketch, lambda x: F.right(F.concat(F.lit("0000000"), F.hex(x)), F.lit(8))), ""))
+    return F.lower(F.array_join(F.transform(hashes, lambda x: F.right(F.concat(F.lit("0000000"), F.hex(x)), F.lit(8))), ""))
 
 
 def likeness(a: str, b: str) -> Column:
-    """Share of common anchors, estimated from the smallest hashes of both; 1 for two texts without words."""
-    lowest = F.slice(F.sort_array(F.array_union(a, b)), 1, KEPT)
-    common = F.size(F.array_intersect(lowest, F.array_intersect(a, b)))
-    return F.when(F.size(lowest) > 0, common / F.size(lowest)).otherwise(F.lit(1.0))
+    """Share of common anchors among all of both texts; 1 for two texts without words."""
+    x, y = F.col(a)["hash"], F.col(b)["hash"]
+    every = F.size(F.array_union(x, y))
+    return F.when(every > 0, F.size(F.array_intersect(x, y)) / every).otherwise(F.lit(1.0))
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``fingerprint`` of each whole text; equal texts have equal ones."""
-    sketched = with_sketch(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("_text")), "_text", "_own")
-    return sketched.select("doc_id", as_text("_own").alias("fingerprint"))
+    found = with_anchors(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("_text")), "_text", "_own")
+    return found.select("doc_id", as_text(sketch("_own")).alias("fingerprint"))
 
 
 def next_document(docs: DataFrame, columns: list[str], parts: int) -> DataFrame:
@@ -76,17 +89,19 @@ def edit_report(docs: DataFrame) -> DataFrame:
     """How well fingerprints tell an edited text from another one.
 
     The edited text has its last quarter replaced by the start of the next document. Returns ``doc_id``,
-    ``n_chars``, ``edited_sha256``, both fingerprints, and the likeness of the text's fingerprint to the edited
-    text's (``near_edited``) and to the next document's (``near_next``). A null text counts as empty; extra
+    ``n_chars``, ``edited_sha256``, both fingerprints, the text's ``anchors``, and its likeness to the edited
+    text (``near_edited``) and to the next document (``near_next``). A null text counts as empty; extra
     columns are ignored.
     """
     parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    own = with_sketch(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("_text")), "_text", "_own")
+    own = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("_text"))
     n = F.length("_text")
     quarter = F.floor(n / 4).cast("int")
     edited = F.concat(F.substr("_text", F.lit(1), n - quarter), F.substr("next._text", F.lit(1), quarter))
-    rows = next_document(own, ["_text", "_own"], parts).select(
-        "doc_id", "_own", n.cast("long").alias("n_chars"), F.col("next._own").alias("_next"), edited.alias("_edited"))
-    return with_sketch(rows, "_edited", "_new").select(
-        "doc_id", "n_chars", F.sha2("_edited", 256).alias("edited_sha256"), as_text("_own").alias("fingerprint"),
-        as_text("_new").alias("edited_fingerprint"), likeness("_own", "_new").alias("near_edited"), likeness("_own", "_next").alias("near_next"))
+    rows = next_document(own, ["_text"], parts).select(
+        "doc_id", "_text", n.cast("long").alias("n_chars"), F.col("next._text").alias("_after"), edited.alias("_edited"))
+    for text, out in (("_text", "_own"), ("_after", "_next"), ("_edited", "_new")):  # anchors are larger than texts, so they are made after the exchange
+        rows = with_anchors(rows, text, out)
+    return rows.select(
+        "doc_id", "n_chars", F.sha2("_edited", 256).alias("edited_sha256"), as_text(sketch("_own")).alias("fingerprint"), F.col("_own").alias("anchors"),
+        as_text(sketch("_new")).alias("edited_fingerprint"), likeness("_own", "_new").alias("near_edited"), likeness("_own", "_next").alias("near_next"))

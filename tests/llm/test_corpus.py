@@ -203,6 +203,29 @@ def test_fingerprints_follow_edits(odd):
     assert all(len(f) == 1 for f in by_text.values())
 
 
+def test_anchors_locate_a_shared_passage(docs):
+    r = random.Random(4)
+    a, b, passage = ([f"w{r.randrange(10**9)}" for _ in range(n)] for n in (3000, 4000, 40))
+    rows = [(1, " ".join(a[:2000] + passage + a[2000:])), (2, " ".join(b[:500] + passage + b[500:]))]
+    found = defaultdict(dict)
+    for x in syncmers.anchors(docs(rows)).collect():
+        found[x.doc_id][x.hash] = x.position
+    common = [(found[1][h], found[2][h]) for h in found[1].keys() & found[2].keys()]
+    inside = [(x, y) for x, y in common if x - y == 1500 and 2000 <= x < 2040]
+    assert len(inside) >= 10 and len(common) - len(inside) <= 2
+
+
+def test_anchors_of_unspaced_and_very_short_texts(docs):
+    r = random.Random(6)
+    han = "".join(chr(r.randrange(0x4E00, 0x9000)) for _ in range(300))
+    short = [(10 + k, f"a{k} b{k} c{k}") for k in range(30)]
+    found = defaultdict(set)
+    for x in syncmers.anchors(docs([(1, han), (2, "一" + han), *short])).collect():
+        found[x.doc_id].add(x.hash)
+    assert len(found[1] & found[2]) >= 0.95 * len(found[1])
+    assert all(found[k] for k, _ in short) and len({min(found[k]) for k, _ in short}) == 30
+
+
 def test_token_counts_equal_the_tokenizer(odd):
     df, rows = odd
     vocabulary = token_counts.ranked_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
