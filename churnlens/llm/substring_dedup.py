@@ -18,6 +18,7 @@ IS_BLANK = np.zeros(256, bool)
 IS_BLANK[[9, 10, 11, 12, 13, 32]] = True
 GEAR[IS_BLANK] = GEAR[32]
 RADIUS = 3
+REPEAT_WORDS = 16
 LEAST_WORDS = 24
 LENGTH_BITS = 24
 
@@ -27,7 +28,8 @@ def chunk_starts(data: bytes) -> np.ndarray:
 
     The gear hash of the 16 bytes before a word start decides: it must be below those of the 3 words before and
     of the 3 after. So equal passages have equal chunks but for a few words at their ends, wherever they stand.
-    A character of a script written without blanks counts as a word.
+    A character of a script written without blanks counts as a word. Where one to three words repeat over and
+    over, hashes are tied; there a chunk begins with the repetition, after every 16 words of it, and at its end.
     """
     b = np.frombuffer(data, np.uint8)
     blank = IS_BLANK[b]
@@ -41,6 +43,12 @@ def chunk_starts(data: bytes) -> np.ndarray:
     n, low = len(at), np.ones(len(at), bool)
     for k in range(1, RADIUS + 1):
         low &= (v[RADIUS:RADIUS + n] < v[RADIUS - k:RADIUS - k + n]) & (v[RADIUS:RADIUS + n] <= v[RADIUS + k:RADIUS + k + n])
+    tied = np.zeros(n, bool)
+    for k in range(1, RADIUS + 1):
+        tied[k:] |= v[RADIUS + k:RADIUS + n] == v[RADIUS:RADIUS + n - k] if n > k else False
+    begins, ends = tied & ~np.r_[False, tied[:-1]][:n], tied & ~np.r_[tied[1:], False][:n]
+    place = np.arange(n) - np.maximum.accumulate(np.where(begins, np.arange(n), 0)) if n else np.arange(0)
+    low = np.where(tied, (place % REPEAT_WORDS == 0) | ends, low)
     return np.r_[0, at[low]]
 
 
@@ -98,7 +106,7 @@ def remove_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     hold belongs to the one with the smallest key (a hash of ``doc_id`` and text). In the others, unbroken runs
     of such chunks with ``least_words`` or more are cut. The few words at a passage's ends that share a chunk
     with its surroundings stay. With 24 words, shared passages of over 50 words are cut but for
-    about 1 in 400 at 51 words, and those that repeat one word over and over; none under 24 words is.
+    about 1 in 400 at 51 words; none under 24 words is.
 
     Returns all columns; ``text`` is the rest, ``n_chars``, if there, its length, and ``removed_words`` is
     added. Null and empty texts stay as they are; a text wholly held by others becomes empty. Rows alike in

@@ -78,6 +78,19 @@ def test_shared_passages_stay_in_one_document(docs):
     assert all(r.text == texts[r.doc_id] for r in got if not r.removed_words) and len(got) == len(rows + clean)
 
 
+@pytest.mark.parametrize("unit", ["spam", "buy now", "0 | 1"])
+def test_repetitive_passages_give_equal_chunks(unit):
+    passage = " ".join([unit] * 400)
+
+    def chunks(seed):
+        data = f"{prose(seed, 50)} {passage} {prose(seed + 1, 50)}".encode()
+        start = substring_dedup.chunk_starts(data).tolist()
+        return [data[a:b].rstrip() for a, b in zip(start, [*start[1:], len(data)])]
+
+    one, other = chunks(100), set(chunks(200))
+    assert sum(len(c.split()) for c in one if c in other) >= len(passage.split()) - 20
+
+
 def test_empty_tables(spark, docs):
     none = docs([(1, "x")]).where("false")
     assert simhash.near_duplicates(none).count() == simhash.keep_one_each(none).count() == substring_dedup.remove_repeats(none).count() == 0
