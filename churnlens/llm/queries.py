@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.llm import (
+    alignment,
     curriculum,
+    filter_audit,
     lattice_dedup,
     licenses,
     packing,
@@ -16,6 +18,7 @@ from churnlens.llm import (
     substring_dedup,
     syncmers,
     token_counts,
+    url_filter,
 )
 
 
@@ -75,3 +78,18 @@ def syncmer_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
 def token_counts_by_document(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tokens of every document under a unigram vocabulary."""
     return token_counts.count_tokens(table(spark, source_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every page's URL judged by the rules, or by what they teach."""
+    return url_filter.judge(table(spark, source_dir, "pages"))
+
+
+def filter_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order."""
+    return filter_audit.interactions(table(spark, source_dir, "documents"), table(spark, source_dir, "labels"))
+
+
+def tokenizer_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well the tokens of two public vocabularies match in every document."""
+    return alignment.report(table(spark, source_dir, "documents"))
