@@ -3,26 +3,34 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
+import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# What both tokenizers take for white space. Neither has a token in which white space follows another character.
+from churnlens.session import work_path
+
+# What both tokenizers take for white space. In no token of either does white space follow another character, or one
+# of these marks a letter of western scripts.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-UNIT = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+MARKS, LETTER = ".,;:!?", "a-zß-öø-ÿ"
+UNIT = re.compile(f"[{SPACE}]*+(?:[^{SPACE}{MARKS}]++(?<=[{LETTER}])(?=[{MARKS}])|[^{SPACE}]++)|[{SPACE}]++")
 CUT = re.compile(f"(?<=[^{SPACE}])[{SPACE}]")
 BLOCK_CHARS = 1 << 20
 LANE_UNITS = 128
-MOST_UNITS = 400_000
+MOST_UNITS = 1_000_000
 # Byte-level vocabularies write bytes that don't print as the characters from U+0100 on.
-UNPRINTED = [*range(33), *range(127, 161), 173]
-BYTES = {256 + k: b for k, b in enumerate(UNPRINTED)}
+BYTES = {256 + k: b for k, b in enumerate([*range(33), *range(127, 161), 173])}
+# How such a tokenizer splits a text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class Side:
@@ -37,10 +45,15 @@ class Side:
         self.ids, self.first, self.count = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def add(self, units: list[list[int]]) -> None:
-        count = np.array([len(u) for u in units], np.int64)
+        count = np.fromiter(map(len, units), np.int64, len(units))
         self.first = np.r_[self.first, len(self.ids) + np.cumsum(count) - count]
         self.count = np.r_[self.count, count]
-        self.ids = np.r_[self.ids, np.array([i for u in units for i in u], np.int32)]
+        self.ids = np.r_[self.ids, np.fromiter(chain.from_iterable(units), np.int32)]
+
+    def spans(self, units: list[list[int]]) -> np.ndarray:
+        """The bytes from the first unit's start to each unit's end."""
+        upto = np.cumsum(np.fromiter(map(len, units), np.int64, len(units)))
+        return np.r_[0, np.cumsum(self.sizes[np.fromiter(chain.from_iterable(units), np.int64)])][upto]
 
     def tokens(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of a row of units, and the number of tokens before each unit and after the last."""
@@ -49,48 +62,64 @@ class Side:
         return self.ids[np.repeat(self.first[units] - upto[:-1], count) + np.arange(upto[-1])], upto
 
 
+class Numbers(dict):
+    """Numbers units in the order in which they are first asked for, and notes the ``new`` ones."""
+
+    def __init__(self):
+        super().__init__()
+        self.new: list[str] = []
+
+    def __missing__(self, unit: str) -> int:
+        self[unit] = n = len(self)
+        self.new.append(unit)
+        return n
+
+
 class Aligner:
     """Encodes texts with a byte-level tokenizer (A) and a SentencePiece one (B) and merges both token rows.
 
-    Texts are encoded by units, a word with the white space before it, since no token of either crosses from a
-    word into white space. Each different unit is encoded once per worker while they fit.
+    Texts are encoded by units, a word with the white space before it or the marks behind it, since no token of
+    either crosses there. Each different unit is encoded once per worker while they fit. A's file lists its merges
+    in the order of their ids, so the ids serve as ranks for the faster ``tiktoken``.
     """
 
     def __init__(self, byte_level: str, sentence_piece: str):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
+        from tiktoken import Encoding
 
-        self.tokenizer = Tokenizer.from_file(byte_level)
-        self.tokenizer.encode_special_tokens = True
+        with open(byte_level, encoding="utf-8") as f:
+            model = json.load(f)
+        special = {t["id"] for t in model["added_tokens"]}
+        ranks = {bytes(BYTES.get(ord(c), ord(c) & 255) for c in name): i for name, i in model["model"]["vocab"].items() if i not in special}
+        self.tokenizer = Encoding("byte level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.processor = p = SentencePieceProcessor(model_file=sentence_piece)
-        names = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
-        self.a = Side([bytes(BYTES.get(ord(c), ord(c) & 255) for c in name) for name in names])
+        self.a = Side([piece for piece, _ in sorted(ranks.items(), key=lambda x: x[1])])
         self.b = Side([bytes([int(p.id_to_piece(i)[3:-1], 16)]) if p.is_byte(i) else p.id_to_piece(i).replace("▁", " ").encode()
                        for i in range(p.get_piece_size())])
-        self.known: dict[str, int] = {}
+        self.known = Numbers()
         self.odd = np.zeros(0, bool)
 
     def learn(self, units: list[str]) -> None:
-        """Encodes new units. ``odd`` marks those whose tokens don't spell them."""
-        a = [e.ids for e in self.tokenizer.encode_batch(units, add_special_tokens=False)]
+        """Encodes new units. ``odd`` marks those that B's tokens don't spell; A's spell all."""
+        a = list(map(self.tokenizer.encode_ordinary, units))
         b = [ids[2:] for ids in self.processor.encode(["\n" + u for u in units], num_threads=1)]  # less the blank that it adds, and the line end
-        data = [u.encode() for u in units]
-        odd = [any(b"".join(map(side.pieces.__getitem__, ids)) != d for side, ids in ((self.a, x), (self.b, y))) for d, x, y in zip(data, a, b)]
-        self.known.update(zip(units, range(len(self.known), len(self.known) + len(units))))
+        pieces, odd = self.b.pieces, np.zeros(len(units), bool)
+        if b"".join(pieces[i] for ids in b for i in ids) != "".join(units).encode() or (self.b.spans(b) != self.a.spans(a)).any():
+            odd = np.array([b"".join(map(pieces.__getitem__, ids)) != u.encode() for u, ids in zip(units, b)])
         self.odd = np.r_[self.odd, odd]
         self.a.add(a)
         self.b.add(b)
 
     def numbers(self, units: list[str]) -> np.ndarray:
-        new = list({u for u in units if u not in self.known})
-        if len(self.known) + len(new) > MOST_UNITS:
-            self.known, self.odd = {}, np.zeros(0, bool)
+        if len(self.known) > MOST_UNITS:
+            self.known, self.odd = Numbers(), np.zeros(0, bool)
             self.a.clear()
             self.b.clear()
-            new = list(set(units))
-        if new:
-            self.learn(new)
-        return np.fromiter(map(self.known.__getitem__, units), np.int64, len(units))
+        found = np.fromiter(map(self.known.__getitem__, units), np.int64, len(units))
+        if self.known.new:
+            self.learn(self.known.new)
+            self.known.new = []
+        return found
 
     def read(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The units of some texts, where each text's end, and which texts have tokens that don't spell them."""
@@ -142,7 +171,6 @@ def lockstep(a_ends: np.ndarray, b_ends: np.ndarray, a_stops: np.ndarray, b_stop
 
 @lru_cache(maxsize=2)
 def aligner(byte_level: str, sentence_piece: str) -> Aligner:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for every core
     return Aligner(byte_level, sentence_piece)
 
 
@@ -227,22 +255,44 @@ def spellable(model: Aligner, texts: list[str | None]) -> list[str | None]:
     return [None if t and len(t) >= BLOCK_CHARS and any(model.read(piece)[-1].any() for _, piece in blocks([t])) else t for t in texts]
 
 
-def linked(a: np.ndarray, b: np.ndarray, a_cut: np.ndarray, b_cut: np.ndarray) -> np.ndarray:
-    """For each cut the ids of its two tokens in one number."""
-    return a[a_cut].astype(np.int64) << 32 | b[b_cut]
-
+def matched(docs: DataFrame, byte_level: str, sentence_piece: str) -> DataFrame:
+    """Per document the numbers of its tokens and links, the digest of its groups, and its ``links``.
 
-def pair_counts(docs: DataFrame, files: tuple[str, str]) -> DataFrame:
-    """``pair`` (A's id times 2**32 plus B's) and ``n``, how often its two tokens end together in all texts."""
+    A link is A's id times 2**32 plus B's, as 8 bytes.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = aligner(*files)
+        model = aligner(byte_level, sentence_piece)
+        table = digits(max(len(model.a.pieces), len(model.b.pieces)))
         for batch in batches:
-            for _, texts in blocks(spellable(model, batch["text"].to_pylist())):
-                a, b, _, _, a_cut, b_cut = model.merge(texts)
-                pair, n = np.unique(linked(a, b, a_cut, b_cut), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(n)], ["pair", "n"])
+            sums, digests, links = np.zeros((batch.num_rows, 3), np.int64), {}, [b""] * batch.num_rows
+            for owners, texts in blocks(spellable(model, batch["text"].to_pylist())):
+                a, b, a_upto, b_upto, a_cut, b_cut = model.merge(texts)
+                cut, link = np.searchsorted(a_cut, a_upto), a[a_cut].astype(np.int64) << 32 | b[b_cut]
+                text, place = spelled(table, a, b, a_cut, b_cut)
+                np.add.at(sums, owners, np.diff([a_upto, b_upto, cut]).T)
+                for k, doc in enumerate(owners):
+                    if cut[k] < cut[k + 1]:
+                        if doc in digests:
+                            digests[doc].update(b";")
+                        digests.setdefault(doc, hashlib.sha256()).update(text[place[a_upto[k]]:place[a_upto[k + 1]] - 1].tobytes())
+                        links[doc] += link[cut[k]:cut[k + 1]].tobytes()
+            texts = [digests[k].hexdigest() if k in digests else "" for k in range(batch.num_rows)]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(pa.array, sums.T), pa.array(texts, pa.string()), pa.array(links, pa.binary())],
+                                             ["doc_id", "n_a", "n_b", "n_links", "groups_sha256", "links"])
 
-    return docs.select("text").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        run, "doc_id long, n_a long, n_b long, n_links long, groups_sha256 string, links binary")
+
+
+def link_array(column: pa.Array) -> np.ndarray:
+    """The links of all rows of a batch."""
+    return np.frombuffer(b"".join(x.as_py() for x in column), np.int64)
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        link, n = np.unique(link_array(batch["links"]), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(link), pa.array(n)], ["link", "n"])
 
 
 def report(docs: DataFrame, byte_level: str | None = None, sentence_piece: str | None = None) -> DataFrame:
@@ -253,38 +303,26 @@ def report(docs: DataFrame, byte_level: str | None = None, sentence_piece: str |
     (links with the highest count of their B token), ``count_sum`` over the links, and ``groups_sha256``, a digest
     of all groups. Texts without tokens (see :func:`align`) have zeros and an empty digest.
 
-    Of two linked tokens the shorter is the end of the longer. So there are at most as many different pairs as
-    both vocabularies have bytes, about half a million, and their counts fit on every machine. The texts are
-    read twice, which costs less than keeping all links.
+    Of two linked tokens the shorter is the end of the longer. So there are at most as many different links as
+    both vocabularies have bytes, about half a million, and their counts fit on every machine.
     """
-    files = _vocabularies(byte_level, sentence_piece)
-    spark = docs.sparkSession
-    table = pair_counts(docs, files).toPandas().sort_values("pair")
-    pairs, counts = table["pair"].to_numpy(np.int64), table["n"].to_numpy(np.int64)
-    highest = np.zeros(1 + int((pairs & 0xFFFFFFFF).max(initial=0)), np.int64)
-    np.maximum.at(highest, pairs & 0xFFFFFFFF, counts)
-    shared = spark.sparkContext.broadcast((pairs, counts, counts == highest[pairs & 0xFFFFFFFF]))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, (pairs, counts, best) = aligner(*files), shared.value
-        table = digits(max(len(model.a.pieces), len(model.b.pieces)))
+    spark, folder = docs.sparkSession, work_path(docs.sparkSession, "alignment", uuid.uuid4().hex)
+    matched(docs, *_vocabularies(byte_level, sentence_piece)).write.option("compression", "zstd").parquet(folder)
+    rows = spark.read.parquet(folder)
+    counts = rows.select("links").mapInArrow(_counted, "link long, n long").groupBy("link").agg(F.sum("n").alias("n")).toPandas().sort_values("link")
+    link, n = counts["link"].to_numpy(np.int64), counts["n"].to_numpy(np.int64)
+    token = link & 0xFFFFFFFF
+    highest = np.zeros(1 + int(token.max(initial=0)), np.int64)
+    np.maximum.at(highest, token, n)
+    shared = spark.sparkContext.broadcast((link, np.stack([n == highest[token], n], 1)))
+
+    def rated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        link, values = shared.value
         for batch in batches:
-            sums, digests = np.zeros((5, batch.num_rows), np.int64), {}
-            for owners, texts in blocks(spellable(model, batch["text"].to_pylist())):
-                a, b, a_upto, b_upto, a_cut, b_cut = model.merge(texts)
-                link, cut = np.searchsorted(pairs, linked(a, b, a_cut, b_cut)), np.searchsorted(a_cut, a_upto)
-                text, place = spelled(table, a, b, a_cut, b_cut)
-                found = np.diff([a_upto, b_upto, cut, *(np.r_[0, np.cumsum(x[link])][cut] for x in (best, counts))])
-                for k, doc in enumerate(owners):
-                    if found[0, k]:
-                        if doc in digests:
-                            digests[doc].update(b";")
-                        digests.setdefault(doc, hashlib.sha256()).update(text[place[a_upto[k]]:place[a_upto[k + 1]] - 1].tobytes())
-                np.add.at(sums.T, owners, found.T)
-            n_a, n_b, cuts, n_best, count_sum = map(pa.array, sums)
-            names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
-            texts = pa.array([digests[k].hexdigest() if k in digests else "" for k in range(batch.num_rows)], pa.string())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], n_a, n_b, cuts, cuts, n_best, count_sum, texts], names)
+            upto = np.r_[0, np.cumsum(batch["n_links"].to_numpy())]
+            found = np.r_[np.zeros((1, 2), np.int64), np.cumsum(values[np.searchsorted(link, link_array(batch["links"]))], 0)]
+            best, total = np.diff(found[upto], axis=0).T
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("doc_id", "n_a", "n_b", "n_links", "n_links")), pa.array(best), pa.array(total), batch["groups_sha256"]],
+                                             ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")
+    return rows.mapInArrow(rated, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string")
