@@ -1,46 +1,38 @@
 """Reference SQL (DuckDB dialect) for the daily usage audit.
 
-Plain form: the daily spine by inequality join with the calendar, left joins to
-usage days and churn rows, and a running maximum for the churn flag. It is a
-test oracle for the array-based plan in :mod:`churnlens.operators.audit`.
+A subscription's days are a list, and its first churn day among them decides from when on it has churned.
 """
 
 from churnlens.operators.revenue_sql import STAGED_CTES
 
 
 def _daily_sql(dedupe_churn: bool) -> str:
-    churn = ("(SELECT DISTINCT account_id, churn_date FROM c WHERE churn_event_id IS NOT NULL)"
-             if dedupe_churn else
-             "(SELECT account_id, churn_date FROM c WHERE churn_event_id IS NOT NULL)")
+    copies = "1" if dedupe_churn else "greatest(1, len([d FOR d IN churn_days IF d = cl_date]))"
     return f"""
 WITH {STAGED_CTES},
-used AS (SELECT DISTINCT subscription_id, usage_date FROM u),
-spine AS (
-    SELECT s.subscription_id, s.account_id, cal.cl_date
-    FROM s JOIN calendar cal
-      ON cal.cl_date >= CAST(date_trunc('month', s.start_date) - INTERVAL 1 MONTH AS DATE)
-    WHERE s.start_date IS NOT NULL AND cal.cl_date >= DATE '2023-01-01'
+days AS (SELECT list(cl_date) AS every_day FROM calendar WHERE cl_date >= DATE '2023-01-01'),
+churned AS (SELECT account_id, list(churn_date) AS churn_days FROM c WHERE churn_date IS NOT NULL GROUP BY account_id),
+lives AS (
+    SELECT s.*, coalesce(churn_days, []) AS churn_days,
+           [d FOR d IN every_day IF d >= date_trunc('month', date_trunc('month', start_date) - INTERVAL 1 DAY)] AS own_days
+    FROM s CROSS JOIN days LEFT JOIN churned USING (account_id)
+    WHERE start_date IS NOT NULL
 ),
-daily AS (
-    SELECT sp.subscription_id, sp.account_id, sp.cl_date, s.plan_tier AS subscription_tier,
-           s.start_date, COALESCE(s.end_date, DATE '2999-01-01') AS end_date,
-           CASE WHEN used.subscription_id IS NOT NULL THEN 1 ELSE 0 END AS is_used,
-           MAX(CASE WHEN ch.account_id IS NOT NULL THEN 1 ELSE 0 END) OVER (
-               PARTITION BY sp.subscription_id ORDER BY sp.cl_date
-               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS is_churned,
-           CASE WHEN sp.cl_date = s.start_date THEN 1 ELSE 0 END AS is_started
-    FROM spine sp
-    JOIN s ON s.subscription_id = sp.subscription_id
-    LEFT JOIN used ON used.subscription_id = sp.subscription_id AND used.usage_date = sp.cl_date
-    LEFT JOIN {churn} ch ON ch.account_id = sp.account_id AND ch.churn_date = sp.cl_date
+lines AS (
+    SELECT * EXCLUDE (own_days), unnest(own_days) AS cl_date, list_min(list_intersect(churn_days, own_days)) AS first_churn FROM lives
+),
+states AS (
+    SELECT *, (subscription_id, cl_date) IN (SELECT (subscription_id, usage_date) FROM u WHERE subscription_id IS NOT NULL AND usage_date IS NOT NULL) AS used,
+           coalesce(cl_date >= first_churn, false) AS churned, unnest(range({copies})) AS copy
+    FROM lines
 )
-SELECT subscription_id, account_id, cl_date, subscription_tier, start_date, end_date,
-       CAST(is_used AS INTEGER) AS is_used, CAST(is_churned AS INTEGER) AS is_churned,
-       CAST(is_started AS INTEGER) AS is_started,
-       COALESCE(IF(is_used = 1, 'Incorrect Used ', 'Correct Not Used ') || reason, 'Correct') AS usage_status
-FROM (SELECT *, CASE WHEN start_date <= cl_date AND cl_date <= end_date THEN IF(is_churned = 1, 'After Churn', NULL)
-                     WHEN end_date <= cl_date THEN 'After Expiration' ELSE 'Before Start' END AS reason
-      FROM daily)
+SELECT subscription_id, account_id, cl_date, plan_tier AS subscription_tier, start_date, coalesce(end_date, DATE '2999-01-01') AS end_date,
+       CAST(used AS INTEGER) AS is_used, CAST(churned AS INTEGER) AS is_churned, CAST(cl_date = start_date AS INTEGER) AS is_started,
+       CASE WHEN cl_date >= start_date AND coalesce(cl_date <= end_date, true) AND NOT churned THEN 'Correct'
+            ELSE IF(used, 'Incorrect Used ', 'Correct Not Used ')
+                 || CASE WHEN cl_date >= start_date AND coalesce(cl_date <= end_date, true) THEN 'After Churn'
+                         WHEN cl_date >= end_date THEN 'After Expiration' ELSE 'Before Start' END END AS usage_status
+FROM states
 """
 
 

@@ -1,9 +1,7 @@
 """Reference SQL (DuckDB dialect) for the monthly revenue queries.
 
-Each constant computes one query's result over the raw tables registered as
-views under their own names. They are written in the plain join-and-window form
-(spine by inequality join, running windows), independent of the array-based
-plans in :mod:`churnlens.operators.revenue`, and serve as test oracles.
+Each constant computes one query's result over the raw tables, registered as views under their own names. A
+subscription's months are a list, and its first churn month decides which of them are billed.
 """
 
 # ISO ``YYYY-MM-DD`` text to DATE, anything else NULL.
@@ -12,122 +10,87 @@ def _iso(col: str) -> str:
             f"THEN TRY_CAST({col} AS DATE) END")
 
 
+def _month(day: str) -> str:
+    return f"CAST(date_trunc('month', {day}) AS DATE)"
+
+
 STAGED_CTES = f"""
 s AS (
-    SELECT subscription_id, account_id, {_iso('start_date')} AS start_date,
-           {_iso('end_date')} AS end_date, mrr_amount, plan_tier
+    SELECT subscription_id, account_id, plan_tier, mrr_amount, {_iso('start_date')} AS start_date, {_iso('end_date')} AS end_date
     FROM subscriptions
 ),
-u AS (
-    SELECT subscription_id, {_iso('usage_date')} AS usage_date, usage_count
-    FROM feature_usage
-),
-c AS (
-    SELECT churn_event_id, account_id, {_iso('churn_date')} AS churn_date, refund_amount_usd
-    FROM churn_events
-)"""
+u AS (SELECT subscription_id, {_iso('usage_date')} AS usage_date, usage_count FROM feature_usage),
+c AS (SELECT account_id, {_iso('churn_date')} AS churn_date, refund_amount_usd FROM churn_events)"""
 
 USAGE_BY_MONTH_SQL = f"""
 WITH {STAGED_CTES}
-SELECT subscription_id, CAST(date_trunc('month', usage_date) AS DATE) AS usage_month,
-       CAST(SUM(usage_count) AS BIGINT) AS usage_count
-FROM u
-GROUP BY 1, 2
+SELECT subscription_id, {_month('usage_date')} AS usage_month, CAST(SUM(usage_count) AS BIGINT) AS usage_count
+FROM u GROUP BY ALL
 """
 
 
 def _facts_ctes(refund_once: bool) -> str:
-    refund = "COALESCE(cm.refund, 0)"
-    if refund_once:
-        refund = ("CASE WHEN sp.subscription_id = MIN(sp.subscription_id) OVER "
-                  "(PARTITION BY s.account_id, sp.month_trunc) THEN COALESCE(cm.refund, 0) ELSE 0 END")
+    charged = "subscription_id = min(subscription_id) OVER (PARTITION BY account_id, month_trunc)" if refund_once else "true"
     return f"""{STAGED_CTES},
-date_range AS (
-    SELECT MIN(lo) AS lo, MAX(hi) AS hi FROM (
-        SELECT MIN(usage_date) AS lo, MAX(usage_date) AS hi FROM u
-        UNION ALL
-        SELECT MIN(start_date), MAX(end_date) FROM s)
-),
 calendar_month AS (
-    SELECT DISTINCT CAST(date_trunc('month', cl_date) AS DATE) AS month_trunc
-    FROM calendar
-    WHERE cl_date BETWEEN (SELECT lo FROM date_range) AND (SELECT hi FROM date_range)
+    SELECT DISTINCT {_month('cl_date')} AS month_trunc FROM calendar
+    WHERE cl_date >= least((SELECT min(usage_date) FROM u), (SELECT min(start_date) FROM s))
+      AND cl_date <= greatest((SELECT max(usage_date) FROM u), (SELECT max(end_date) FROM s))
 ),
-spine AS (
-    SELECT s.subscription_id, m.month_trunc
-    FROM s JOIN calendar_month m ON m.month_trunc >= CAST(date_trunc('month', s.start_date) AS DATE)
-    WHERE s.start_date IS NOT NULL
+refunds AS (
+    SELECT account_id, map(list(m ORDER BY m), list(refund ORDER BY m)) AS by_month
+    FROM (SELECT account_id, {_month('churn_date')} AS m, coalesce(SUM(refund_amount_usd), 0) AS refund
+          FROM c WHERE account_id IS NOT NULL AND churn_date IS NOT NULL GROUP BY ALL)
+    GROUP BY account_id
 ),
-usage_month AS (
-    SELECT subscription_id, CAST(date_trunc('month', usage_date) AS DATE) AS usage_month,
-           SUM(usage_count) AS usage_count
-    FROM u GROUP BY 1, 2
+uses AS (
+    SELECT subscription_id, map(list(m ORDER BY m), list(n ORDER BY m)) AS by_month
+    FROM (SELECT subscription_id, {_month('usage_date')} AS m, SUM(usage_count) AS n
+          FROM u WHERE subscription_id IS NOT NULL AND usage_date IS NOT NULL GROUP BY ALL)
+    GROUP BY subscription_id
 ),
-churn_month AS (
-    SELECT account_id, CAST(date_trunc('month', churn_date) AS DATE) AS churn_month,
-           SUM(refund_amount_usd) AS refund
-    FROM c GROUP BY 1, 2
+lives AS (
+    SELECT s.*, refunds.by_month AS refunded, uses.by_month AS used,
+           [m FOR m IN (SELECT list(month_trunc) FROM calendar_month) IF m >= {_month('start_date')}] AS months
+    FROM s LEFT JOIN refunds USING (account_id) LEFT JOIN uses USING (subscription_id)
+    WHERE start_date IS NOT NULL
 ),
-facts AS (
-    SELECT sp.subscription_id, s.account_id, sp.month_trunc, s.start_date,
-           COALESCE(s.end_date, DATE '2999-01-01') AS end_date,
-           CASE WHEN cm.account_id IS NOT NULL THEN 1 ELSE 0 END AS is_churned,
-           MAX(CASE WHEN cm.account_id IS NOT NULL THEN 1 ELSE 0 END) OVER (
-               PARTITION BY sp.subscription_id ORDER BY sp.month_trunc
-               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS churn_flg,
-           CAST(CASE WHEN sp.month_trunc <= date_trunc('month', COALESCE(s.end_date, DATE '2999-01-01'))
-                     THEN COALESCE(s.mrr_amount, 0) ELSE 0 END AS DECIMAL(38,2)) AS mrr_amount,
-           CAST({refund} AS DECIMAL(38,2)) AS refund_amount_usd,
-           CAST(COALESCE(um.usage_count, 0) AS BIGINT) AS usage_count
-    FROM spine sp
-    JOIN s ON s.subscription_id = sp.subscription_id
-    LEFT JOIN churn_month cm ON cm.account_id = s.account_id AND cm.churn_month = sp.month_trunc
-    LEFT JOIN usage_month um ON um.subscription_id = sp.subscription_id
-                             AND um.usage_month = sp.month_trunc
+lines AS (
+    SELECT *, unnest(months) AS month_trunc, list_min(list_intersect(map_keys(refunded), months)) AS first_churn FROM lives
 ),
 actuals AS (
-    SELECT *,
-           CASE WHEN date_trunc('month', start_date) = month_trunc THEN 1 ELSE 0 END AS is_started,
-           CAST((CASE WHEN SUM(churn_flg) OVER (PARTITION BY subscription_id ORDER BY month_trunc
-                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) > 1
-                      THEN 0 ELSE mrr_amount END) - refund_amount_usd AS DECIMAL(38,2)) AS act_month_usd
-    FROM facts
+    SELECT subscription_id, account_id, month_trunc, start_date, coalesce(end_date, DATE '2999-01-01') AS end_date,
+           CAST(coalesce(map_contains(refunded, month_trunc), false) AS INTEGER) AS is_churned,
+           CAST(coalesce(month_trunc >= first_churn, false) AS INTEGER) AS churn_flg,
+           CAST(due AS DECIMAL(38,2)) AS mrr_amount, CAST(refund AS DECIMAL(38,2)) AS refund_amount_usd,
+           CAST(coalesce(map_extract_value(used, month_trunc), 0) AS BIGINT) AS usage_count,
+           CAST(month_trunc = {_month('start_date')} AS INTEGER) AS is_started,
+           CAST(IF(month_trunc > first_churn, 0, due) - refund AS DECIMAL(38,2)) AS act_month_usd
+    FROM (SELECT *, IF(month_trunc > end_date, 0, coalesce(mrr_amount, 0)) AS due,
+                 IF({charged}, coalesce(map_extract_value(refunded, month_trunc), 0), 0) AS refund
+          FROM lines)
 ),
+facts AS (SELECT * EXCLUDE (is_started, act_month_usd) FROM actuals),
 rollup AS (
-    SELECT account_id, month_trunc,
-           CAST(MAX(is_churned) AS INTEGER) AS is_churned,
-           CAST(MAX(is_started) AS INTEGER) AS is_started,
-           CAST(SUM(mrr_amount) AS DECIMAL(38,2)) AS mrr_amount,
-           CAST(SUM(refund_amount_usd) AS DECIMAL(38,2)) AS refund_amount_usd,
-           CAST(SUM(act_month_usd) AS DECIMAL(38,2)) AS act_month_usd,
-           CAST(SUM(usage_count) AS BIGINT) AS usage_count
-    FROM actuals GROUP BY account_id, month_trunc
+    SELECT account_id, month_trunc, max(is_churned) AS is_churned, max(is_started) AS is_started,
+           CAST(SUM(mrr_amount) AS DECIMAL(38,2)) AS mrr_amount, CAST(SUM(refund_amount_usd) AS DECIMAL(38,2)) AS refund_amount_usd,
+           CAST(SUM(act_month_usd) AS DECIMAL(38,2)) AS act_month_usd, CAST(SUM(usage_count) AS BIGINT) AS usage_count
+    FROM actuals GROUP BY ALL
 )"""
 
 
 def _mart_sql(refund_once: bool) -> str:
     return f"""
 WITH {_facts_ctes(refund_once)},
-accts AS (SELECT DISTINCT account_id FROM rollup),
-rng AS (SELECT MIN(month_trunc) AS lo, MAX(month_trunc) AS hi FROM rollup),
-months AS (
-    SELECT DISTINCT CAST(date_trunc('month', cl_date) AS DATE) AS cal_month FROM calendar
-    WHERE cl_date BETWEEN (SELECT lo FROM rng) AND (SELECT hi FROM rng)
-),
-dense AS (
-    SELECT a.account_id, m.cal_month,
-           COALESCE(r.mrr_amount, 0) AS mrr_amount,
-           COALESCE(r.act_month_usd, 0) AS act_month_usd,
-           COALESCE(r.usage_count, 0) AS usage_count,
-           COALESCE(r.is_started, 0) AS is_started,
-           COALESCE(r.is_churned, 0) AS is_churned
-    FROM accts a CROSS JOIN months m
-    LEFT JOIN rollup r ON r.account_id IS NOT DISTINCT FROM a.account_id AND r.month_trunc = m.cal_month
+paying AS (
+    SELECT account_id FROM rollup WHERE account_id IS NOT NULL
+    GROUP BY account_id HAVING SUM(mrr_amount) > 0 AND SUM(act_month_usd) > 0
 ),
+shown AS (SELECT month_trunc AS cal_month FROM calendar_month WHERE month_trunc >= (SELECT min(month_trunc) FROM rollup)),
 kept AS (
-    SELECT * FROM dense
-    QUALIFY SUM(mrr_amount) OVER (PARTITION BY account_id) > 0
-        AND SUM(act_month_usd) OVER (PARTITION BY account_id) > 0
+    SELECT account_id, cal_month, coalesce(mrr_amount, 0) AS mrr_amount, coalesce(act_month_usd, 0) AS act_month_usd,
+           coalesce(usage_count, 0) AS usage_count, coalesce(is_started, 0) AS is_started, coalesce(is_churned, 0) AS is_churned
+    FROM (SELECT * FROM paying, shown) LEFT JOIN (SELECT *, month_trunc AS cal_month FROM rollup) USING (account_id, cal_month)
 )
 SELECT account_id, cal_month,
        CAST(mrr_amount AS DECIMAL(38,2)) AS mrr_amount,
