@@ -1,6 +1,6 @@
-"""Tables kept up to date batch by batch: the current version of each usage record, and the daily audit.
+"""Tables kept up to date batch by batch: current and earlier versions of usage records, and the daily audit.
 
-Both write only the rows that a batch changes (see :mod:`churnlens.sources.changes`).
+All write only the rows that a batch changes (see :mod:`churnlens.sources.changes`).
 """
 
 from __future__ import annotations
@@ -8,7 +8,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnlens.operators.audit import daily_usage_audit
@@ -16,6 +16,7 @@ from churnlens.sources.changes import append_changes, change_log, read_current
 
 USAGE_FIELDS = ("subscription_id", "usage_date", "feature_name", "usage_count",
                 "usage_duration_secs", "error_count", "is_beta_feature", "loaded_at")
+HISTORY_KEY = ["usage_id", "valid_from"]
 AUDIT = "daily_audit_incremental"
 AUDIT_KEY = ["subscription_id", "cl_date"]
 
@@ -52,6 +53,33 @@ def current_usage_table(spark: SparkSession, root: str, name: str = "usage_curre
     return df.select("usage_id", *USAGE_FIELDS, "versions")
 
 
+def add_usage_versions(spark: SparkSession, batch: DataFrame, root: str, name: str = "usage_version_history") -> DataFrame:
+    """Add a batch of raw usage rows to the history table, which holds every version that a record ever had.
+
+    A version is valid from its ``loaded_at`` (``valid_from``) until the record's next one (``valid_to``, null for
+    the current one). Batches may come in any order or again. Only new versions are written, and those before them,
+    whose end changes.
+    """
+    new = batch.withColumnRenamed("loaded_at", "valid_from").dropDuplicates(HISTORY_KEY)
+    old = read_current(spark, root, name, HISTORY_KEY)
+    following = F.lead("valid_from").over(Window.partitionBy("usage_id").orderBy("valid_from"))
+    if old is None:
+        changed = new.withColumn("valid_to", following)
+    else:
+        known = old.join(new.select("usage_id").distinct(), "usage_id", "left_semi").withColumnRenamed("valid_to", "_was").withColumn("_known", F.lit(True))
+        both = known.unionByName(new.join(known.select(*HISTORY_KEY), HISTORY_KEY, "left_anti"), allowMissingColumns=True)
+        changed = (both.withColumn("valid_to", following)
+                   .where(F.col("_known").isNull() | ~F.col("valid_to").eqNullSafe(F.col("_was"))).drop("_known", "_was"))
+    append_changes(spark, root, name, HISTORY_KEY, changed, uuid.uuid4().hex)
+    return read_current(spark, root, name, HISTORY_KEY)
+
+
+def usage_as_of(history: DataFrame, at: _dt.datetime) -> DataFrame:
+    """The usage records as they stood at a load time, each in the latest version loaded until then."""
+    moment = F.lit(at).cast("timestamp_ntz")
+    return history.where((F.col("valid_from") <= moment) & (F.col("valid_to").isNull() | (F.col("valid_to") > moment)))
+
+
 def _audited_until(spark: SparkSession, root: str) -> _dt.datetime | None:
     log = change_log(spark, root, AUDIT)
     return _dt.datetime.fromisoformat(log[-1]["version"].removesuffix(" whole")) if log else None

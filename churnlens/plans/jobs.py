@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.operators import (
-    audit, checks, churn, credits, forecasts, intervals, leakage, quality, reports, revenue, support, usage,
+    activity, audit, checks, churn, concurrency, credits, forecasts, intervals, leakage, quality, reports, revenue, support, usage,
 )
 from churnlens.operators.timeline import horizon
 from churnlens.session import work_path
@@ -235,6 +235,24 @@ def approx_usage_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return usage.approx_usage_quantiles(current_usage(spark, source_dir))
 
 
+def last_features_before_ticket(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each ticket's account last used before it."""
+    return activity.last_features_before_ticket(
+        staged(spark, source_dir, "support_tickets"), staged(spark, source_dir, "feature_usage"), read_table(spark, source_dir, "subscriptions"))
+
+
+def active_customers_28_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Subscriptions and accounts with use in the last 28 days, for each day."""
+    return activity.active_customers(staged(spark, source_dir, "feature_usage"), read_table(spark, source_dir, "subscriptions"),
+                                     read_table(spark, source_dir, "calendar"))
+
+
+def active_accounts_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active and kept accounts for any mix of month, plan tier, country and industry."""
+    return activity.active_accounts_cube(staged(spark, source_dir, "feature_usage"), read_table(spark, source_dir, "subscriptions"),
+                                         read_table(spark, source_dir, "accounts"))
+
+
 def account_usage_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """One profile row per account."""
     return usage.account_usage_summary(
@@ -284,6 +302,16 @@ def credit_by_query_pattern(spark: SparkSession, source_dir: str) -> DataFrame:
     return credits.credit_by_query_pattern(read_table(spark, source_dir, "query_log"))
 
 
+def warehouse_peak_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Most queries at once, and busy hours, per warehouse and day."""
+    return concurrency.peak_load(read_table(spark, source_dir, "query_log"))
+
+
+def shared_credit_bill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Credits per user and day when queries that run together share their warehouse's cost."""
+    return concurrency.shared_credit_bill(read_table(spark, source_dir, "query_log"))
+
+
 # -- revenue leakage ------------------------------------------------------------------------------
 
 def revenue_leakage(spark: SparkSession, source_dir: str) -> DataFrame:

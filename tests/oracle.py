@@ -7,6 +7,7 @@ import decimal
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ("accounts", "subscriptions", "feature_usage", "churn_events", "support_tickets",
@@ -23,6 +24,8 @@ def duck(sf_dir: str, sql: str) -> pd.DataFrame:
 def _cell(v):
     if v is None or v is pd.NaT or v is pd.NA:
         return None
+    if isinstance(v, (list, np.ndarray)):
+        return tuple(map(_cell, v))
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, decimal.Decimal):
