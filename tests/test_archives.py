@@ -83,3 +83,22 @@ def test_a_malformed_record_fails_the_load(spark, tmp_path, folder, row):
 
 def test_no_archives_give_an_empty_table(spark, tmp_path, folder):
     assert load(spark, tmp_path).count() == 0
+
+
+def test_archives_arrive_as_a_stream(spark, tmp_path, folder):
+    """Two runs of the stream; one archive is cut off half-way, and one has a changed byte."""
+    root, checkpoint = str(tmp_path / "raw"), str(tmp_path / "checkpoint")
+
+    def run():
+        archives.run_archive_stream(spark, str(folder), "t", SCHEMA, root, checkpoint).awaitTermination()
+        return sorted(((r["archive"], *r[:-1]) for r in archives.streamed_table(spark, root, "t", SCHEMA).collect()), key=key)
+
+    export(folder / "b.zip", ROWS[:3])
+    whole = (folder / "b.zip").read_bytes()
+    (folder / "cut.zip").write_bytes(whole[:len(whole) // 2])
+    assert run() == sorted([("b.zip", *r) for r in ROWS[:3]], key=key)
+    export(folder / "a.zip", ROWS[3:])
+    (folder / "odd.zip").write_bytes(whole.replace(b"quoted", b"Quoted"))
+    for _ in range(2):
+        assert run() == sorted([("b.zip", *r) for r in ROWS[:3]] + [("a.zip", *r) for r in ROWS[3:]], key=key)
+    assert sorted(r["archive"] for r in archives.damaged_archives(spark, root, "t").collect()) == ["cut.zip", "odd.zip"]
