@@ -24,9 +24,9 @@ SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 MARKS, LETTER = ".,;:!?", "a-zß-öø-ÿ"
 UNIT = re.compile(f"[{SPACE}]*+(?:[^{SPACE}{MARKS}]++(?<=[{LETTER}])(?=[{MARKS}])|[^{SPACE}]++)|[{SPACE}]++")
 CUT = re.compile(f"(?<=[^{SPACE}])[{SPACE}]")
-BLOCK_CHARS = 1 << 20
+BLOCK_CHARS = 1 << 19
 LANE_UNITS = 128
-MOST_UNITS = 1_000_000
+MOST_UNITS = 300_000
 # Byte-level vocabularies write bytes that don't print as the characters from U+0100 on.
 BYTES = {256 + k: b for k, b in enumerate([*range(33), *range(127, 161), 173])}
 # How such a tokenizer splits a text before it merges bytes.
@@ -175,7 +175,7 @@ def aligner(byte_level: str, sentence_piece: str) -> Aligner:
 
 
 def blocks(texts: list[str | None]) -> Iterator[tuple[list[int], list[str]]]:
-    """Texts with the blank that both tokenizers get in front, in groups of about a million characters, with their numbers.
+    """Texts with the blank that both tokenizers get in front, in groups of about half a million characters, with their numbers.
 
     A longer text comes in several pieces that end before white space. Null and empty texts are left out.
     """
