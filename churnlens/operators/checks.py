@@ -3,8 +3,8 @@
 Twenty-five checks over the staged feeds, the intermediate tables and both
 marts: not-NULL columns, unique ids, unique key combinations on recent rows,
 one relationship on recent churn rows, and the accepted labels of both marts.
-Each check is a one-row aggregate; the report is their union, so only one row
-per check reaches the driver.
+Checks of single columns share one aggregate per table; the report is the union
+of all, so only one row per check reaches the driver.
 """
 
 from __future__ import annotations
@@ -36,9 +36,16 @@ def _row(df: DataFrame, table: str, check: str, columns: str, failures: Column)
         F.lit(columns).alias("columns"), F.coalesce("failures", F.lit(0)).alias("failures"))
 
 
-def not_null(df: DataFrame, table: str, column: str) -> DataFrame:
-    """Failures: rows where ``column`` is NULL."""
-    return _row(df, table, "not_null", column, F.count(F.when(F.col(column).isNull(), 1)))
+def in_one_pass(df: DataFrame, table: str, not_null: tuple[str, ...] = (), accepted: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
+    """Several checks of single columns in one aggregate over the table.
+
+    Failures are NULL rows of the columns in ``not_null``, and distinct non-NULL values outside the ``accepted`` ones.
+    """
+    found = [("not_null", c, F.count_if(F.col(c).isNull())) for c in not_null]
+    found += [("accepted_values", c, F.size(F.collect_set(F.when(~F.col(c).isin(*values), F.col(c))))) for c, values in (accepted or {}).items()]
+    rows = F.array(*(F.struct(F.lit(table).alias("table_name"), F.lit(check).alias("check_name"), F.lit(column).alias("columns"),
+                              failures.cast("bigint").alias("failures")) for check, column, failures in found))
+    return df.agg(rows.alias("rows")).select(F.inline("rows"))
 
 
 def unique(df: DataFrame, table: str, column: str) -> DataFrame:
@@ -66,52 +73,41 @@ def relationship(child: DataFrame, table: str, column: str, parent: DataFrame, f
     return _row(orphans, table, "relationships", column, F.count(F.lit(1)))
 
 
-def accepted_values(df: DataFrame, table: str, column: str, values: tuple[str, ...]) -> DataFrame:
-    """Failures: distinct non-NULL values outside ``values``."""
-    bad = df.where(F.col(column).isNotNull() & ~F.col(column).isin(*values))
-    return _row(bad, table, "accepted_values", column, F.countDistinct(column))
-
-
 def quality_report(staged: dict[str, DataFrame], facts: DataFrame, usage_months: DataFrame,
-                   monthly: DataFrame, daily: DataFrame,
-                   as_of: _dt.date = AS_OF) -> DataFrame:
+                   monthly: DataFrame, daily: DataFrame, as_of: _dt.date = AS_OF,
+                   recent_daily: DataFrame | None = None) -> DataFrame:
     """Evaluate the 25 checks; one row per check with its failures and verdict.
 
-    Labels are checked in the whole marts; only the keys of recent rows are.
+    Labels are checked in the whole marts; only the keys of recent rows are. ``recent_daily`` may give the recent
+    days of the daily mart, so that it isn't built whole a second time.
     """
     s = staged
+    last_days = (daily if recent_daily is None else recent_daily).where(recent_days("cl_date", as_of))
     checks = [
-        not_null(s["accounts"], "accounts", "account_id"),
+        in_one_pass(s["accounts"], "accounts", ("account_id",)),
         unique(s["accounts"], "accounts", "account_id"),
-        not_null(s["churn_events"], "churn_events", "churn_event_id"),
+        in_one_pass(s["churn_events"], "churn_events", ("churn_event_id",)),
         unique(s["churn_events"], "churn_events", "churn_event_id"),
         relationship(s["churn_events"], "churn_events", "account_id", s["subscriptions"], "account_id",
                      recent_days("churn_date", as_of)),
-        not_null(s["feature_usage"], "feature_usage", "usage_id"),
-        not_null(s["feature_usage"], "feature_usage", "subscription_id"),
+        in_one_pass(s["feature_usage"], "feature_usage", ("usage_id", "subscription_id")),
         unique_combination(s["feature_usage"], "feature_usage", ["usage_id", "subscription_id"],
                            recent_days("usage_date", as_of)),
-        not_null(s["subscriptions"], "subscriptions", "subscription_id"),
+        in_one_pass(s["subscriptions"], "subscriptions", ("subscription_id", "account_id")),
         unique(s["subscriptions"], "subscriptions", "subscription_id"),
-        not_null(s["subscriptions"], "subscriptions", "account_id"),
-        not_null(s["support_tickets"], "support_tickets", "ticket_id"),
+        in_one_pass(s["support_tickets"], "support_tickets", ("ticket_id",)),
         unique(s["support_tickets"], "support_tickets", "ticket_id"),
-        not_null(facts, "subscription_month_facts", "subscription_id"),
-        not_null(facts, "subscription_month_facts", "month_trunc"),
-        not_null(facts, "subscription_month_facts", "account_id"),
+        in_one_pass(facts, "subscription_month_facts", ("subscription_id", "month_trunc", "account_id")),
         unique_combination(facts, "subscription_month_facts", ["subscription_id", "month_trunc"],
                            recent_months("month_trunc", as_of)),
-        not_null(usage_months, "usage_by_month", "subscription_id"),
+        in_one_pass(usage_months, "usage_by_month", ("subscription_id",)),
         unique_combination(usage_months, "usage_by_month", ["subscription_id", "usage_month"],
                            recent_months("usage_month", as_of)),
-        not_null(monthly, "monthly_account_revenue", "account_id"),
-        not_null(monthly, "monthly_account_revenue", "cal_month"),
-        accepted_values(monthly, "monthly_account_revenue", "payment_status", PAYMENT_STATUSES),
+        in_one_pass(monthly, "monthly_account_revenue", ("account_id", "cal_month"), {"payment_status": PAYMENT_STATUSES}),
         unique_combination(monthly, "monthly_account_revenue", ["account_id", "cal_month"],
                            recent_months("cal_month", as_of)),
-        accepted_values(daily, "daily_usage_audit", "usage_status", USAGE_STATUSES),
-        unique_combination(daily, "daily_usage_audit", ["subscription_id", "account_id", "cl_date"],
-                           recent_days("cl_date", as_of)),
+        in_one_pass(daily, "daily_usage_audit", accepted={"usage_status": USAGE_STATUSES}),
+        unique_combination(last_days, "daily_usage_audit", ["subscription_id", "account_id", "cl_date"]),
     ]
     return (reduce(DataFrame.unionByName, checks)
             .withColumn("passed", F.col("failures") == 0)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.operators import (
-    activity, audit, checks, churn, concurrency, credits, forecasts, intervals, leakage, quality, reports, revenue, support, usage,
+    activity, audit, billing, checks, churn, concurrency, credits, forecasts, intervals, leakage, quality, reports, revenue, support, usage,
 )
 from churnlens.operators.timeline import horizon
 from churnlens.session import work_path
@@ -280,6 +280,11 @@ def tickets_before_churn(spark: SparkSession, source_dir: str) -> DataFrame:
                                         staged(spark, source_dir, "support_tickets"))
 
 
+def deferred_revenue_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Invoiced, earned and deferred revenue per account and month."""
+    return billing.deferred_revenue(staged(spark, source_dir, "subscriptions"), read_table(spark, source_dir, "calendar"))
+
+
 # -- compute credits -----------------------------------------------------------------------------
 
 def credit_usage_daily(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -417,7 +422,8 @@ def data_quality_report_frame(spark: SparkSession, source_dir: str,
     hz = horizon(subs, use, cal)
     return checks.quality_report(
         tables, revenue.subscription_month_facts(subs, use, chn, cal, hz=hz), revenue.usage_by_month(use),
-        revenue.monthly_account_revenue(subs, use, chn, cal, hz=hz), daily, as_of)
+        revenue.monthly_account_revenue(subs, use, chn, cal, hz=hz), daily, as_of,
+        audit.daily_usage_audit(subs, use, chn, cal, emit_from=as_of - _dt.timedelta(days=3)))
 
 
 def data_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -82,5 +82,5 @@ def test_another_reporting_date_is_another_run(spark, data_dir):
 
 def test_bad_label_on_an_old_day_fails(spark):
     daily = spark.createDataFrame([("Correct",), ("Mislabelled",), (None,)], "usage_status string")
-    row = checks.accepted_values(daily, "daily_usage_audit", "usage_status", checks.USAGE_STATUSES).first()
+    row = checks.in_one_pass(daily, "daily_usage_audit", accepted={"usage_status": checks.USAGE_STATUSES}).first()
     assert row.failures == 1
