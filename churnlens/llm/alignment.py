@@ -195,6 +195,11 @@ def blocks(texts: list[str | None]) -> Iterator[tuple[list[int], list[str]]]:
         yield owners, held
 
 
+def small(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """Batches of at most ``rows`` rows, so that few texts and results are held at once."""
+    return (b.slice(k, rows) for b in batches for k in range(0, b.num_rows, rows))
+
+
 def digits(ids: int) -> np.ndarray:
     """The decimal digits of the numbers below ``ids``, one row each, filled up with zero bytes."""
     width = len(str(ids))
@@ -231,7 +236,7 @@ def align(docs: DataFrame, byte_level: str | None = None, sentence_piece: str |
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = aligner(*files)
-        for batch in batches:
+        for batch in small(batches):
             found: list[list[list]] = [[[np.zeros(0, np.int32)] for _ in range(batch.num_rows)] for _ in range(4)]
             size = np.zeros((2, batch.num_rows), np.int64)
             for owners, texts in blocks(spellable(model, batch["text"].to_pylist())):
@@ -263,7 +268,7 @@ def matched(docs: DataFrame, byte_level: str, sentence_piece: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = aligner(byte_level, sentence_piece)
         table = digits(max(len(model.a.pieces), len(model.b.pieces)))
-        for batch in batches:
+        for batch in small(batches):
             sums, digests, links = np.zeros((batch.num_rows, 3), np.int64), {}, [b""] * batch.num_rows
             for owners, texts in blocks(spellable(model, batch["text"].to_pylist())):
                 a, b, a_upto, b_upto, a_cut, b_cut = model.merge(texts)
