@@ -100,6 +100,6 @@ def plan_mix(docs: DataFrame, classes: Sequence[tuple[int, Knots]] = CLASSES) ->
 
 
 def mix(docs: DataFrame, classes: Sequence[tuple[int, Knots]] = CLASSES) -> DataFrame:
-    """The mixed corpus: each document as often as :func:`plan_mix` takes it, sorted by time."""
-    read = plan_mix(docs, classes).select(*docs.columns, F.explode("positions").alias("_time"))
-    return read.sort("_time").drop("_time")
+    """The mixed corpus: each document as often as :func:`plan_mix` takes it, sorted by time, with all columns as given."""
+    kept = docs.select("doc_id", "text", "source", F.struct(*docs.columns).alias("_row"))  # apart from the plan's own columns
+    return plan_mix(kept, classes).select("_row", F.explode("positions").alias("_time")).sort("_time").select("_row.*")
