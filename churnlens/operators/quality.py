@@ -142,25 +142,32 @@ def contract_date_anomalies(subs_raw: DataFrame) -> DataFrame:
             .select("subscription_id", "anomaly", "start_text", "end_text"))
 
 
+# What Unicode counts as white space.
+WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+
+
 def category_value_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """Raw category values that differ from their canonical spelling.
 
     Values equal after trimming and lower-casing form a group; the canonical
     spelling is the group's most used raw value (ties: smallest in code-point
-    order). A raw value is listed when it has outer blanks or differs from the
-    canonical spelling.
+    order). A raw value is listed when it has outer white space or its letter
+    case differs from the canonical spelling.
     """
+    def trimmed(c: str) -> Column:
+        return F.trim(F.col(c), F.lit(WHITE_SPACE))
+
     counts = _union([
         tables[t].where(F.col(c).isNotNull())
         .groupBy(F.col(c).alias("raw_value")).agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), "raw_value", "rows")
         for t, c in CATEGORY_COLUMNS])
-    w = (Window.partitionBy("table_name", "column_name", F.lower(F.trim("raw_value")))
+    w = (Window.partitionBy("table_name", "column_name", F.lower(trimmed("raw_value")))
          .orderBy(F.col("rows").desc(), F.col("raw_value").asc()))
     return (counts.withColumn("canonical", F.first("raw_value").over(
                 w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-            .where((F.col("raw_value") != F.col("canonical"))
-                   | (F.col("raw_value") != F.trim("raw_value")))
+            .where((trimmed("raw_value") != trimmed("canonical"))
+                   | (F.col("raw_value") != trimmed("raw_value")))
             .select("table_name", "column_name", "raw_value", "canonical", "rows"))
 
 

@@ -81,7 +81,7 @@ ranked AS (
     FROM counts
 )
 SELECT table_name, column_name, raw_value, canonical, rows FROM ranked
-WHERE raw_value <> canonical OR raw_value <> trim(raw_value)
+WHERE trim(raw_value) <> trim(canonical) OR raw_value <> trim(raw_value)
 """
 
 CHURN_DAY_REPEATS_SQL = f"""

@@ -7,7 +7,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from churnlens.operators import concurrency
+from churnlens.operators import concurrency, quality
 from churnlens.plans import jobs
 from churnlens.sources.tables import read_table
 
@@ -46,3 +46,12 @@ def test_shared_cost(spark):
     got = {tuple(r[:3]): list(r[3:]) for r in concurrency.shared_credit_bill(log).collect()}
     assert got.keys() == want.keys()
     assert all(got[k] == pytest.approx(v) for k, v in want.items())
+
+
+def test_category_values_differ_by_case_or_outer_white_space(spark):
+    """Made-up plan tiers; most rows end with a blank."""
+    values = ["Pro "] * 3 + ["Pro", "pro\t", "PRO", None, "Basic"]
+    frames = {t: spark.createDataFrame([], ", ".join(f"{c} string" for u, c in quality.CATEGORY_COLUMNS if u == t)) for t, _ in quality.CATEGORY_COLUMNS}
+    frames["subscriptions"] = spark.createDataFrame([(v, "monthly") for v in values], "plan_tier string, billing_frequency string")
+    got = {(r["raw_value"], r["canonical"], r["rows"]) for r in quality.category_value_audit(frames).collect()}
+    assert got == {("Pro ", "Pro ", 3), ("pro\t", "Pro ", 1), ("PRO", "Pro ", 1)}
