@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.operators import (
-    activity, audit, billing, checks, churn, concurrency, credits, forecasts, intervals, leakage, quality, reports, revenue, support, usage,
+    activity, audit, billing, checks, churn, companies, concurrency, credits, forecasts, intervals, leakage, quality, reports, revenue, support, usage,
 )
 from churnlens.operators.timeline import horizon
 from churnlens.session import work_path
@@ -280,6 +280,11 @@ def tickets_before_churn(spark: SparkSession, source_dir: str) -> DataFrame:
                                         staged(spark, source_dir, "support_tickets"))
 
 
+def likely_same_company(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts whose names are nearly those of other accounts."""
+    return companies.likely_same_company(read_table(spark, source_dir, "accounts"))
+
+
 def deferred_revenue_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Invoiced, earned and deferred revenue per account and month."""
     return billing.deferred_revenue(staged(spark, source_dir, "subscriptions"), read_table(spark, source_dir, "calendar"))
