@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.operators import (
-    activity, audit, billing, checks, churn, companies, concurrency, credits, forecasts, intervals, leakage, quality, reports, revenue, support, usage,
+    activity, audit, billing, checks, churn, companies, concurrency, credits, forecasts, intervals, leakage, patterns, quality, reports, revenue, support, usage,
 )
 from churnlens.operators.timeline import horizon
 from churnlens.session import work_path
@@ -224,6 +224,17 @@ def usage_anomaly_days(spark: SparkSession, source_dir: str) -> DataFrame:
     return usage.usage_anomaly_days(current_usage(spark, source_dir))
 
 
+def usage_level_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Periods of steady weekly usage per subscription, to find lasting drops."""
+    return patterns.usage_level_shifts(staged(spark, source_dir, "subscriptions"), current_usage(spark, source_dir))
+
+
+def usage_paths_to_churn(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders in which accounts use features before they churn, compared with accounts that stay."""
+    return patterns.usage_paths_to_churn(staged(spark, source_dir, "subscriptions"), staged(spark, source_dir, "feature_usage"),
+                                         staged(spark, source_dir, "churn_events"))
+
+
 def approx_daily_active_subscriptions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate distinct active subscriptions and accounts per day."""
     return usage.approx_daily_active_subscriptions(staged(spark, source_dir, "feature_usage"),

@@ -2,7 +2,7 @@
 
 import pytest
 
-from churnlens.operators import activity_sql, audit_sql, checks_sql, churn_sql, concurrency_sql, credits_sql, intervals_sql, leakage_sql, quality_sql, reports_sql, revenue_sql, support_sql, usage_sql
+from churnlens.operators import activity_sql, audit_sql, checks_sql, churn_sql, concurrency_sql, credits_sql, intervals_sql, leakage_sql, patterns_sql, quality_sql, reports_sql, revenue_sql, support_sql, usage_sql
 from churnlens.plans import jobs
 from churnlens.sources import staging_sql
 from tests.oracle import assert_same
@@ -47,6 +47,7 @@ CASES = [
     (jobs.last_features_before_ticket, activity_sql.LAST_FEATURES_BEFORE_TICKET_SQL),
     (jobs.active_customers_28_days, activity_sql.ACTIVE_CUSTOMERS_28_DAYS_SQL),
     (jobs.warehouse_peak_load, concurrency_sql.WAREHOUSE_PEAK_LOAD_SQL),
+    (jobs.usage_paths_to_churn, patterns_sql.USAGE_PATHS_TO_CHURN_SQL),
     (jobs.revenue_leakage, leakage_sql.REVENUE_LEAKAGE_SQL),
     (jobs.month_close_restatement, leakage_sql.MONTH_CLOSE_RESTATEMENT_SQL),
     (jobs.premium_use_after_downgrade, leakage_sql.PREMIUM_USE_AFTER_DOWNGRADE_SQL),
