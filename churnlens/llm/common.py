@@ -15,12 +15,12 @@ BLANK = re.compile(rb"[\t-\r ]")
 BLOCK_BYTES = 1 << 22
 
 
-def byte_blocks(text: str | None) -> Iterator[tuple[int, bytes]]:
-    """The UTF-8 bytes of a text in blocks of a few MB that end before a blank, each with its offset."""
+def byte_blocks(text: str | None, size: int = BLOCK_BYTES) -> Iterator[tuple[int, bytes]]:
+    """The UTF-8 bytes of a text in blocks of about ``size`` that end before a blank, each with its offset."""
     data = (text or "").encode("utf-8", "surrogatepass")
     at = 0
     while at < len(data):
-        cut = BLANK.search(data, at + BLOCK_BYTES) if len(data) - at > BLOCK_BYTES else None
+        cut = BLANK.search(data, at + size) if len(data) - at > size else None
         end = cut.start() if cut else len(data)
         yield at, data[at:end]
         at = end

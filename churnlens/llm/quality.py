@@ -57,7 +57,7 @@ SYMBOLS = symbol_table()
 def gram_codes(text: str | None) -> Iterator[np.ndarray]:
     """For each byte of a text the code of its symbol and the three before it; blanks come before the first."""
     last = np.zeros(ORDER - 1, np.int32)
-    for _, data in byte_blocks(text):
+    for _, data in byte_blocks(text, PIECE_BYTES):
         s = np.concatenate([last, SYMBOLS[np.frombuffer(data, np.uint8)]])
         code = s[:len(s) - ORDER + 1]
         for k in range(1, ORDER):
@@ -280,7 +280,7 @@ def costs(texts: DataFrame, often: dict[int, int], table: Broadcast) -> DataFram
                     continue
                 docs.append(doc)
                 good.append(bool(trust))
-                for _, piece in byte_blocks(data.decode("utf-8", "surrogatepass")):
+                for _, piece in byte_blocks(data.decode("utf-8", "surrogatepass"), PIECE_BYTES):
                     pieces.append(piece)
                     owners.append(len(docs) - 1)
                     size += len(piece)
