@@ -5,16 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-KEPT = 64
 # Words, and single characters of scripts written without blanks.
 UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
 LETTERS = rf"[{UNSPACED}]|[^\x09-\x0D\x20{UNSPACED}]+"
+WORDS = r"[^\x09-\x0D\x20]+"
+# All characters of unspaced scripts come after this range, so most texts take the faster pattern.
+LATE = r"[^\x{0000}-\x{0DFF}]"
 LAST = (1 << 63) - 1
 
 
 def short(h: Column) -> Column:
-    """The upper half of a 64-bit hash."""
-    return F.shiftright(h, 32).cast("int")
+    """The upper 31 bits of a 64-bit hash."""
+    return F.shiftrightunsigned(h, 33).cast("int")
 
 
 def with_anchors(docs: DataFrame, text: str, out: str) -> DataFrame:
@@ -25,7 +27,8 @@ def with_anchors(docs: DataFrame, text: str, out: str) -> DataFrame:
     only the anchors that it touches. A text with words but no syncmer has one anchor over all its words.
     """
     h = F.col("_h")
-    words = docs.withColumn("_h", F.transform(F.regexp_extract_all(text, F.lit(LETTERS), F.lit(0)), lambda w: F.xxhash64(w)))
+    letters = F.when(F.col(text).rlike(LATE), F.regexp_extract_all(text, F.lit(LETTERS), F.lit(0))).otherwise(F.regexp_extract_all(text, F.lit(WORDS), F.lit(0)))
+    words = docs.withColumn("_h", F.transform(letters, lambda w: F.xxhash64(w)))
 
     def anchor(x: Column, i: Column) -> Column:
         first, middle = F.get(h, i - 2), F.get(h, i - 1)
@@ -43,18 +46,13 @@ def anchors(docs: DataFrame) -> DataFrame:
     return found.select("doc_id", F.inline_outer("_anchors")).where("hash is not null")
 
 
-def sketch(found: str) -> Column:
-    """The smallest 64 hashes of some anchors, a short fingerprint."""
-    return F.slice(F.sort_array(F.array_distinct(F.col(found)["hash"])), 1, KEPT)
-
-
-def as_text(hashes: Column) -> Column:
-    """Eight hex digits for each hash."""
-    return F.lower(F.array_join(F.transform(hashes, lambda x: F.right(F.concat(F.lit("0000000"), F.hex(x)), F.lit(8))), ""))
+def as_text(found: str) -> Column:
+    """The fingerprint: the different hashes of all anchors in hexadecimal, in order of their first places."""
+    return F.array_join(F.transform(F.array_distinct(F.col(found)["hash"]), F.hex), " ")
 
 
 def likeness(a: str, b: str) -> Column:
-    """Share of common anchors among all of both texts; 1 for two texts without words."""
+    """Share of common hashes among all in both fingerprints; 1 for two texts without words."""
     x, y = F.col(a)["hash"], F.col(b)["hash"]
     every = F.size(F.array_union(x, y))
     return F.when(every > 0, F.size(F.array_intersect(x, y)) / every).otherwise(F.lit(1.0))
@@ -63,7 +61,7 @@ def likeness(a: str, b: str) -> Column:
 def fingerprints(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``fingerprint`` of each whole text; equal texts have equal ones."""
     found = with_anchors(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("_text")), "_text", "_own")
-    return found.select("doc_id", as_text(sketch("_own")).alias("fingerprint"))
+    return found.select("doc_id", as_text("_own").alias("fingerprint"))
 
 
 def next_document(docs: DataFrame, columns: list[str], parts: int) -> DataFrame:
@@ -103,5 +101,5 @@ def edit_report(docs: DataFrame) -> DataFrame:
     for text, out in (("_text", "_own"), ("_after", "_next"), ("_edited", "_new")):  # anchors are larger than texts, so they are made after the exchange
         rows = with_anchors(rows, text, out)
     return rows.select(
-        "doc_id", "n_chars", F.sha2("_edited", 256).alias("edited_sha256"), as_text(sketch("_own")).alias("fingerprint"), F.col("_own").alias("anchors"),
-        as_text(sketch("_new")).alias("edited_fingerprint"), likeness("_own", "_new").alias("near_edited"), likeness("_own", "_next").alias("near_next"))
+        "doc_id", "n_chars", F.sha2("_edited", 256).alias("edited_sha256"), as_text("_own").alias("fingerprint"), F.col("_own").alias("anchors"),
+        as_text("_new").alias("edited_fingerprint"), likeness("_own", "_new").alias("near_edited"), likeness("_own", "_next").alias("near_next"))
