@@ -112,6 +112,16 @@ def test_shards_are_even_and_gapless(docs):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_shards_keep_equal_texts_together(docs):
+    rows = [(1000 * k + c, text(k, 30)) for k in range(300) for c in range(1 + k % 4)]
+    placed, bytes_ = defaultdict(set), Counter()
+    for r in sharding.shard(docs(rows), shards=20).collect():
+        placed[r.text].add(r.shard)
+        bytes_[r.shard] += r["size"]
+    assert all(len(s) == 1 for s in placed.values())
+    assert max(bytes_.values()) <= 1.25 * sum(bytes_.values()) / 20
+
+
 def test_quality_keeps_trusted_prose_and_rejects_junk(spark, docs):
     r = random.Random(8)
     syllables = ["ta", "re", "mi", "son", "el", "na", "ver", "o"]
@@ -190,6 +200,29 @@ def test_licence_headers_as_published(docs):
     assert got == {1: ["Apache-2.0"], 2: ["BSD-2-Clause"], 3: ["MPL-2.0"], 4: ["Apache-2.0"], 5: []}
 
 
+def test_licences_with_holders_and_whole_texts(docs):
+    bsd = "\n".join(licenses.SENTENCES[k] for k in ("bsd-grant", "bsd-source", "bsd-binary"))
+    end = " nor the\nnames of its contributors may be used to endorse or promote products derived from\nthis software without specific prior written permission."
+    apache = """                                 Apache License
+                           Version 2.0, January 2004
+                        http://www.apache.org/licenses/
+
+   TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION"""
+    gpl = """                    GNU GENERAL PUBLIC LICENSE
+                       Version 3, 29 June 2007
+
+ Copyright (C) 2007 Free Software Foundation, Inc."""
+    rows = [(k, f"{bsd}\n3. Neither the name of {who}{end}") for k, who in enumerate(("the copyright holder", "Example Inc.", "the\nUniversity of Example, City"))]
+    rows += [(3, apache), (4, gpl), (5, "Mozilla Public License Version 2.0\n==================================\n\n1. Definitions")]
+    got = {r.doc_id: r.licenses for r in licenses.scan(docs(rows)).collect()}
+    assert got == {**dict.fromkeys(range(3), ["BSD-3-Clause"]), 3: ["Apache-2.0"], 4: ["GPL-3.0"], 5: ["MPL-2.0"]}
+
+
+def alike(a, b):
+    a, b = set(a.split()), set(b.split())
+    return len(a & b) / len(a | b) if a | b else 1.0
+
+
 def test_fingerprints_follow_edits(odd):
     df, rows = odd
     got = sorted(syncmers.edit_report(df).collect(), key=lambda r: (r.doc_id is None, r.doc_id or 0))
@@ -199,7 +232,9 @@ def test_fingerprints_follow_edits(odd):
     by_text = defaultdict(set)
     for r, t in zip(got, texts):
         by_text[t].add(r.fingerprint)
-        assert r.n_chars == len(t) and 0 <= r.near_edited <= 1 and 0 <= r.near_next <= 1
+        assert r.n_chars == len(t) and r.near_edited == pytest.approx(alike(r.fingerprint, r.edited_fingerprint))
+    for r, after in zip(got, got[1:] + got[:1]):
+        assert r.near_next == pytest.approx(alike(r.fingerprint, after.fingerprint))
     assert all(len(f) == 1 for f in by_text.values())
 
 
@@ -215,6 +250,15 @@ def test_anchors_locate_a_shared_passage(docs):
     assert len(inside) >= 10 and len(common) - len(inside) <= 2
 
 
+def test_anchors_are_closed_syncmers(spark, docs):
+    from pyspark.sql import functions as F
+    r = random.Random(9)
+    words = [f"w{r.randrange(40)}" for _ in range(300)]
+    rank = {x.w: x.h for x in spark.createDataFrame([(w,) for w in set(words)], "w string").select("w", F.xxhash64("w").alias("h")).collect()}
+    want = [k for k in range(298) if min(range(3), key=lambda i: rank[words[k + i]]) != 1 or rank[words[k + 1]] in (rank[words[k]], rank[words[k + 2]])]
+    assert [x.position for x in syncmers.anchors(docs([(1, " ".join(words))])).collect()] == want
+
+
 def test_anchors_of_unspaced_and_very_short_texts(docs):
     r = random.Random(6)
     han = "".join(chr(r.randrange(0x4E00, 0x9000)) for _ in range(300))
