@@ -15,13 +15,13 @@ which the account has a churn row and stays 1. Without ``dedupe_churn``, a day o
 which the account has n > 1 churn rows appears n times, as the original mart did.
 
 Plan shape. The daily time line is the largest output (subscriptions x days), so
-it is never shuffled. Usage is reduced to one array of distinct usage days per
-subscription (partial aggregation per task, bounded by the number of calendar
-days); churn is reduced to one row per account. Both are joined to
-subscriptions at subscription grain; then a narrow ``explode`` emits the days,
-with ``is_used`` decided by hash-based array intersection and ``is_churned`` by
-comparison with the subscription's first churn day. No window runs over the
-daily rows.
+it is never shuffled, and what a day costs decides the time. Usage is reduced to
+one set of bits per subscription and month, with a bit for each day of use; churn
+is reduced to one row per account. Both are joined to subscriptions at
+subscription grain. A first narrow ``explode`` emits the months, a second one the
+calendar days of a month; ``is_used`` is then one bit and ``is_churned`` a
+comparison with the subscription's first churn day. No window runs over the daily
+rows, and no array holds a whole time line.
 """
 
 from __future__ import annotations
@@ -32,11 +32,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnlens.functions.dates import OPEN_END
-from churnlens.operators.timeline import (
-    calendar_day_list, date_array, empty_date_array, spread_for_fan_out,
-)
+from churnlens.operators.timeline import calendar_day_list, empty_date_array, month_days_array, spread_for_fan_out
 
 SINCE = _dt.date(2023, 1, 1)
+NEVER = _dt.date.max
 
 USAGE_STATUSES = (
     "Correct",
@@ -51,17 +50,28 @@ DAILY_COLUMNS = (
 )
 
 
+def day_bit(day: str | Column, month: str | Column) -> Column:
+    """The bit of a day in its month's set: 1 for the 1st, 2 for the 2nd, 4 for the 3rd and so on."""
+    return F.call_function("shiftleft", F.lit(1), F.date_diff(day, month))
+
+
+def has_day(days: str | Column, day: str | Column, month: str | Column) -> Column:
+    """1 if a month's set of days holds the day, else 0."""
+    return F.getbit(days, F.date_diff(day, month)).cast("int")
+
+
 def usage_days(usage: DataFrame, first_day: Column | None = None) -> DataFrame:
-    """One row per subscription: the array of distinct days with a usage row.
+    """One row per subscription: a map from month to the set of its days with a usage row, as bits.
 
-    A row with usage count 0 still counts as use. ``collect_set`` aggregates
-    partially in each task first, so a very busy subscription arrives at the
-    shuffle as at most one entry per day and task.
+    A row with usage count 0 still counts as use. The sets are aggregated in each task
+    first, so a very busy subscription arrives at the shuffle as one row per month and task.
     """
     u = usage.where(F.col("subscription_id").isNotNull() & F.col("usage_date").isNotNull())
     if first_day is not None:
         u = u.where(F.col("usage_date") >= first_day)
-    return u.groupBy("subscription_id").agg(F.collect_set("usage_date").alias("used_days"))
+    month = F.trunc("usage_date", "month")
+    return (u.groupBy("subscription_id", month.alias("month")).agg(F.bit_or(day_bit("usage_date", month)).alias("days"))
+            .groupBy("subscription_id").agg(F.map_from_entries(F.collect_list(F.struct("month", "days"))).alias("used_days")))
 
 
 def account_churn_days(churn: DataFrame) -> DataFrame:
@@ -81,16 +91,27 @@ def usage_status(cl_date="cl_date", start="start_date", end="end_date",
     On any other day the product should rest, so the label says whether it did and why it should.
     """
     day = F.col(cl_date)
-    reason = (F.when(day.between(F.col(start), F.col(end)), F.when(F.col(churned) == 1, "After Churn"))
-              .when(day >= F.col(end), "After Expiration").otherwise("Before Start"))
-    finding = F.when(F.col(used) == 1, "Incorrect Used ").otherwise("Correct Not Used ")
-    return F.coalesce(F.concat(finding, reason), F.lit("Correct"))
+
+    def finding(reason: str) -> Column:
+        return F.when(F.col(used) == 1, f"Incorrect Used {reason}").otherwise(f"Correct Not Used {reason}")
+    return (F.when(day.between(F.col(start), F.col(end)), F.when(F.col(churned) == 1, finding("After Churn")).otherwise("Correct"))
+            .when(day >= F.col(end), finding("After Expiration")).otherwise(finding("Before Start")))
 
 
-def _day_row(flag: int):
-    def make(d: Column) -> Column:
-        return F.struct(d.alias("cl_date"), F.lit(flag).alias("is_used"))
-    return make
+def subscription_days(subs: DataFrame, usage: DataFrame, churn: DataFrame, calendar: DataFrame, since: _dt.date = SINCE) -> DataFrame:
+    """All that the daily rows follow from, one row per subscription: its contract, days of use and churn days.
+
+    ``churn`` counts on calendar days only. :func:`daily_rows` makes the days.
+    """
+    return (subs.where(F.col("start_date").isNotNull())
+            .select("subscription_id", "account_id", "plan_tier", "start_date", "end_date")
+            .join(usage_days(usage, F.lit(since)), "subscription_id", "left")
+            .join(account_churn_days(on_calendar_days(churn, calendar, since)), "account_id", "left"))
+
+
+def on_calendar_days(churn: DataFrame, calendar: DataFrame, since: _dt.date = SINCE) -> DataFrame:
+    days = calendar.where(F.col("cl_date") >= F.lit(since)).select(F.col("cl_date").alias("churn_date"))
+    return churn.join(days, "churn_date", "left_semi")
 
 
 def daily_usage_audit(subs: DataFrame, usage: DataFrame, churn: DataFrame,
@@ -105,58 +126,41 @@ def daily_usage_audit(subs: DataFrame, usage: DataFrame, churn: DataFrame,
     ``emit_from`` emits only days on or after that date (the churn state still
     follows from the whole time line), for checks on recent rows.
     """
-    days = date_array(calendar_day_list(calendar))
-    base = (subs.where(F.col("start_date").isNotNull())
-            .select("subscription_id", "account_id", "plan_tier", "start_date", "end_date"))
-    per_sub = (base
-               .join(usage_days(usage, F.lit(since)), "subscription_id", "left")
-               .join(account_churn_days(churn), "account_id", "left"))
-
-    first = F.greatest(F.add_months(F.trunc("start_date", "month"), -lead_months), F.lit(since))
-    spine = F.filter("_days", lambda d: d >= F.col("_first"))
-    used = F.coalesce("used_days", empty_date_array())
-    day_rows = F.transform(F.array_intersect("_spine", used), _day_row(1))
-    if not used_only:
-        day_rows = F.concat(day_rows, F.transform(F.array_except("_spine", used), _day_row(0)))
-    if not dedupe_churn and not used_only:
-        # Extra copies for days with several churn rows of the account. Such days
-        # are rare, so the per-day membership tests below stay cheap.
-        repeats = F.filter(F.coalesce("repeat_days", F.array().cast(
-            "array<struct<d:date,n:bigint>>")),
-                           lambda x: x.isNotNull() & (x["d"] >= F.col("_first"))
-                           & F.array_contains("_spine", x["d"]))
-        extra = F.flatten(F.transform(repeats, lambda x: F.array_repeat(
-            F.struct(x["d"].alias("cl_date"),
-                     F.array_contains(used, x["d"]).cast("int").alias("is_used")),
-            (x["n"] - 1).cast("int"))))
-        day_rows = F.concat(day_rows, F.coalesce(extra, F.array().cast(
-            "array<struct<cl_date:date,is_used:int>>")))
-
-    churn_in_spine = F.filter(F.coalesce("churn_days", empty_date_array()),
-                              lambda d: d >= F.col("_first"))
-    first_churn = F.array_min(F.array_intersect(churn_in_spine, "_spine"))
-
-    if emit_from is not None:
-        day_rows = F.filter(day_rows, lambda r: r["cl_date"] >= F.lit(emit_from))
-    rows = (spread_for_fan_out(per_sub, "subscription_id")
-            .withColumn("_days", days)
-            .withColumn("_first", first)
-            .withColumn("_spine", spine)
-            .withColumn("_first_churn", first_churn)
-            .select("subscription_id", "account_id", "plan_tier", "start_date", "end_date",
-                    "_first_churn", F.explode(day_rows).alias("_day")))
-    out = rows.select(
-        "subscription_id", "account_id",
-        F.col("_day.cl_date").alias("cl_date"),
-        F.col("plan_tier").alias("subscription_tier"),
-        "start_date",
-        F.coalesce("end_date", F.lit(OPEN_END)).alias("end_date"),
-        F.col("_day.is_used").cast("int").alias("is_used"),
-        F.coalesce(F.col("_day.cl_date") >= F.col("_first_churn"), F.lit(False)).cast("int")
-        .alias("is_churned"),
-        (F.col("_day.cl_date") == F.col("start_date")).cast("int").alias("is_started"),
-    ).withColumn("usage_status", usage_status())
-    out = out.select(*DAILY_COLUMNS)
+    out = daily_rows(subscription_days(subs, usage, churn, calendar, since), calendar, lead_months, since, dedupe_churn, used_only, emit_from)
     if ordered:
         out = out.orderBy("subscription_id", "account_id", "cl_date")
     return out
+
+
+def daily_rows(per_sub: DataFrame, calendar: DataFrame, lead_months: int = 1, since: _dt.date = SINCE, dedupe_churn: bool = False,
+               used_only: bool = False, emit_from: _dt.date | None = None) -> DataFrame:
+    """The audit's rows from those of :func:`subscription_days`."""
+    emitted = [d for d in calendar_day_list(calendar) if d >= max(since, emit_from or since)]
+    first = F.add_months(F.trunc("start_date", "month"), -lead_months)
+    first_churn = F.array_min(F.filter(F.coalesce("churn_days", empty_date_array()), lambda d: d >= F.col("_first")))
+    months = (spread_for_fan_out(per_sub, "subscription_id")
+              .withColumn("_first", first)
+              .withColumn("_first_churn", first_churn)
+              .withColumn("_months", month_days_array(emitted))
+              .select("*", F.explode(F.filter("_months", lambda m: m["month"] >= F.col("_first"))).alias("_m"))
+              .withColumn("_used", F.coalesce(F.try_element_at("used_days", F.col("_m.month")), F.lit(0))))
+    month_days = F.col("_m.days")
+    if used_only:
+        months = months.where("_used != 0")
+    elif not dedupe_churn:
+        # Days with several churn rows of the account are rare, so most months have no copies to add.
+        repeats = F.filter("repeat_days", lambda x: F.array_contains("_m.days", x["d"]))
+        copies = F.flatten(F.transform(repeats, lambda x: F.array_repeat(x["d"], (x["n"] - 1).cast("int"))))
+        month_days = F.when(F.size("repeat_days") > 0, F.concat("_m.days", copies)).otherwise(month_days)
+    # The days' array is made in a step of its own, as Spark compiles the second explode only if it takes a plain column.
+    rows = months.select("subscription_id", "account_id", "plan_tier", "start_date", F.coalesce("end_date", F.lit(OPEN_END)).alias("end_date"),
+                         F.coalesce("_first_churn", F.lit(NEVER)).alias("_churned_from"), "_used", F.col("_m.month").alias("_month"), month_days.alias("_days"))
+    out = rows.withColumn("cl_date", F.explode("_days")).select(
+        "subscription_id", "account_id", "cl_date", F.col("plan_tier").alias("subscription_tier"), "start_date", "end_date",
+        has_day("_used", "cl_date", "_month").alias("is_used"),
+        (F.col("cl_date") >= F.col("_churned_from")).cast("int").alias("is_churned"),
+        (F.col("cl_date") == F.col("start_date")).cast("int").alias("is_started"),
+    )
+    if used_only:
+        out = out.where("is_used = 1")
+    return out.withColumn("usage_status", usage_status()).select(*DAILY_COLUMNS)

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +51,12 @@ def date_array(values: list[_dt.date]) -> Column:
     return F.array(*[F.lit(v) for v in values])
 
 
+def month_days_array(days: list[_dt.date]) -> Column:
+    """A literal array of ``month`` (its first day) and ``days``, for the months that hold any of the sorted days."""
+    months = [F.struct(F.lit(m).alias("month"), date_array(list(ds)).alias("days")) for m, ds in groupby(days, month_of)]
+    return F.array(*months) if months else F.array().cast("array<struct<month:date,days:array<date>>>")
+
+
 def empty_date_array() -> Column:
     return F.array().cast("array<date>")
 

@@ -115,6 +115,18 @@ def test_daily_mart_dedupe_churn(spark):
     assert daily.groupBy("subscription_id", "cl_date").count().where("count > 1").count() == 0
 
 
+def test_daily_mart_compiles_the_step_that_makes_days(spark):
+    """Every day of every subscription passes this step, so interpreting it would cost more than all else."""
+    s, u, c = _frames(spark)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the plan then shows what is compiled
+    try:
+        plan = audit.daily_usage_audit(s, u, c, _cal(spark))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    last_explode = next(line for line in plan.splitlines() if "Generate explode" in line)
+    assert "*(" in last_explode.split("Generate")[0]
+
+
 def test_churn_before_a_later_subscription_marks_it_only_in_contract(spark):
     s, u, c = _frames(spark, churn=CHURN + [("C4", "A4", "2023-03-20", 0)])
     daily = audit.daily_usage_audit(s, u, c, _cal(spark))
