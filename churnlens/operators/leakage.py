@@ -30,7 +30,9 @@ def revenue_leakage(subs: DataFrame, usage: DataFrame, churn: DataFrame, calenda
     """Subscription months with use outside the contract or after churn in which nothing was billed.
 
     ``leaked_usd`` is the subscription's full monthly amount. Only days with use are generated from
-    the daily audit, and only billed months of the monthly facts are shuffled.
+    the daily audit, and a subscription's billed months are one row. Spark would judge their size by the
+    subscriptions before each became many months, and send all of them through the driver to every task;
+    the hints keep these joins between partitions.
     """
     misuse = (audit.daily_usage_audit(subs, usage, churn, calendar, used_only=True)
               .where(F.startswith("usage_status", F.lit("Incorrect")))
@@ -38,9 +40,10 @@ def revenue_leakage(subs: DataFrame, usage: DataFrame, churn: DataFrame, calenda
               .agg(F.count(F.lit(1)).alias("misuse_days")))
     billed = (revenue.subscription_month_actuals(subs, usage, churn, calendar)
               .where(F.col("act_month_usd") + F.col("refund_amount_usd") != 0)
-              .select("subscription_id", F.col("month_trunc").alias("month")))
+              .groupBy("subscription_id").agg(F.collect_set("month_trunc").alias("billed")))
     amounts = subs.where(F.col("mrr_amount") > 0).select("subscription_id", F.col("mrr_amount").cast(MONEY).alias("leaked_usd"))
-    return (misuse.join(amounts, "subscription_id").join(billed, ["subscription_id", "month"], "left_anti")
+    return (misuse.join(amounts.hint("merge"), "subscription_id").join(billed.hint("merge"), "subscription_id", "left")
+            .where(F.col("billed").isNull() | ~F.array_contains("billed", F.col("month")))
             .select("subscription_id", "month", "account_id", "misuse_days", "leaked_usd"))
 
 
