@@ -118,22 +118,24 @@ def daily_usage_audit(subs: DataFrame, usage: DataFrame, churn: DataFrame,
                       calendar: DataFrame, lead_months: int = 1,
                       since: _dt.date = SINCE, dedupe_churn: bool = False,
                       ordered: bool = False, used_only: bool = False,
-                      emit_from: _dt.date | None = None) -> DataFrame:
+                      emit_from: _dt.date | None = None, mark_copies: bool = False) -> DataFrame:
     """The daily usage audit mart (see the module docstring).
 
     ``used_only=True`` emits only the days with product use, once each: exactly
     the rows that can carry an 'Incorrect ...' label, for violation reports.
     ``emit_from`` emits only days on or after that date (the churn state still
-    follows from the whole time line), for checks on recent rows.
+    follows from the whole time line), for checks on recent rows. ``mark_copies``
+    adds ``is_copy``: false for one row of each subscription and day, true for the
+    others that repeated churn rows make.
     """
-    out = daily_rows(subscription_days(subs, usage, churn, calendar, since), calendar, lead_months, since, dedupe_churn, used_only, emit_from)
+    out = daily_rows(subscription_days(subs, usage, churn, calendar, since), calendar, lead_months, since, dedupe_churn, used_only, emit_from, mark_copies)
     if ordered:
         out = out.orderBy("subscription_id", "account_id", "cl_date")
     return out
 
 
 def daily_rows(per_sub: DataFrame, calendar: DataFrame, lead_months: int = 1, since: _dt.date = SINCE, dedupe_churn: bool = False,
-               used_only: bool = False, emit_from: _dt.date | None = None) -> DataFrame:
+               used_only: bool = False, emit_from: _dt.date | None = None, mark_copies: bool = False) -> DataFrame:
     """The audit's rows from those of :func:`subscription_days`."""
     emitted = [d for d in calendar_day_list(calendar) if d >= max(since, emit_from or since)]
     first = F.add_months(F.trunc("start_date", "month"), -lead_months)
@@ -154,13 +156,14 @@ def daily_rows(per_sub: DataFrame, calendar: DataFrame, lead_months: int = 1, si
         month_days = F.when(F.size("repeat_days") > 0, F.concat("_m.days", copies)).otherwise(month_days)
     # The days' array is made in a step of its own, as Spark compiles the second explode only if it takes a plain column.
     rows = months.select("subscription_id", "account_id", "plan_tier", "start_date", F.coalesce("end_date", F.lit(OPEN_END)).alias("end_date"),
-                         F.coalesce("_first_churn", F.lit(NEVER)).alias("_churned_from"), "_used", F.col("_m.month").alias("_month"), month_days.alias("_days"))
-    out = rows.withColumn("cl_date", F.explode("_days")).select(
+                         F.coalesce("_first_churn", F.lit(NEVER)).alias("_churned_from"), "_used", F.col("_m.month").alias("_month"), month_days.alias("_days"), F.size("_m.days").alias("_once"))
+    marks = [(F.col("_position") >= F.col("_once")).alias("is_copy")] if mark_copies else []
+    out = rows.select("*", F.posexplode("_days").alias("_position", "cl_date")).select(
         "subscription_id", "account_id", "cl_date", F.col("plan_tier").alias("subscription_tier"), "start_date", "end_date",
         has_day("_used", "cl_date", "_month").alias("is_used"),
         (F.col("cl_date") >= F.col("_churned_from")).cast("int").alias("is_churned"),
-        (F.col("cl_date") == F.col("start_date")).cast("int").alias("is_started"),
+        (F.col("cl_date") == F.col("start_date")).cast("int").alias("is_started"), *marks,
     )
     if used_only:
         out = out.where("is_used = 1")
-    return out.withColumn("usage_status", usage_status()).select(*DAILY_COLUMNS)
+    return out.withColumn("usage_status", usage_status()).select(*DAILY_COLUMNS, *(["is_copy"] if mark_copies else []))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from churnlens.functions.ranking import top_k_per_group
 from churnlens.functions.text import norm_category
+from churnlens.operators.audit import day_bit
 
 MONEY = "decimal(38,2)"
 
@@ -121,8 +122,18 @@ def usage_violations(daily: DataFrame) -> DataFrame:
 
 
 def usage_status_daily_counts(daily: DataFrame) -> DataFrame:
-    """Per day and usage status: mart rows, distinct subscriptions and accounts."""
-    return (daily.groupBy("cl_date", "usage_status")
-            .agg(F.count(F.lit(1)).alias("audit_rows"),
-                 F.countDistinct("subscription_id").alias("subscriptions"),
-                 F.countDistinct("account_id").alias("accounts")))
+    """Per day and usage status: mart rows, distinct subscriptions and accounts.
+
+    ``daily`` marks its copies (``is_copy``), so subscriptions are counted where they stand. Accounts are shuffled
+    with one set of days, as bits, per month and status, not with their daily rows.
+    """
+    counts = daily.groupBy("cl_date", "usage_status").agg(
+        F.count(F.lit(1)).alias("audit_rows"), F.count(F.when(~F.col("is_copy"), F.col("subscription_id"))).alias("subscriptions"))
+    month = F.trunc("cl_date", "month")
+    by_account = (daily.where(F.col("account_id").isNotNull()).groupBy("account_id", "usage_status", month.alias("month"))
+                  .agg(F.bit_or(day_bit("cl_date", month)).alias("days")))
+    per_day = [F.struct(F.date_add("month", i).alias("cl_date"), F.sum(F.getbit("days", F.lit(i))).alias("accounts")) for i in range(31)]
+    accounts = (by_account.groupBy("usage_status", "month").agg(F.array(*per_day).alias("per_day"))
+                .select("usage_status", F.inline("per_day")).where("accounts > 0"))
+    return (counts.join(accounts, ["cl_date", "usage_status"], "left")
+            .select("cl_date", "usage_status", "audit_rows", "subscriptions", F.coalesce("accounts", F.lit(0)).cast("bigint").alias("accounts")))

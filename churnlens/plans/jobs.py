@@ -151,7 +151,7 @@ def usage_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def usage_status_daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per day and usage status: audit rows, subscriptions and accounts."""
-    return reports.usage_status_daily_counts(daily_usage_audit_frame(spark, source_dir))
+    return reports.usage_status_daily_counts(audit.daily_usage_audit(*_marts_inputs(spark, source_dir), mark_copies=True))
 
 
 # -- data quality --------------------------------------------------------------------------------
