@@ -123,7 +123,7 @@ def test_daily_mart_compiles_the_step_that_makes_days(spark):
         plan = audit.daily_usage_audit(s, u, c, _cal(spark))._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    last_explode = next(line for line in plan.splitlines() if "Generate explode" in line)
+    last_explode = next(line for line in plan.splitlines() if "Generate " in line)
     assert "*(" in last_explode.split("Generate")[0]
 
 
