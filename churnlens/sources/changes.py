@@ -62,3 +62,19 @@ def read_current(spark: SparkSession, root: str, name: str, key: list[str]) -> D
     replaced = changed.select(*[F.col(k).alias(f"_new_{k}") for k in key])
     same = [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in key]
     return base.join(replaced, same, "left_anti").unionByName(changed)
+
+
+def append_rows(spark: SparkSession, root: str, name: str, rows: DataFrame, version: str) -> None:
+    """Add rows to a table that keeps every row as it was written, so it is never written whole again.
+
+    A ``version`` that the table already has changes nothing.
+    """
+    log = change_log(spark, root, name)
+    if all(e["version"] != version for e in log):
+        _write(spark, root, name, rows, len(log), version, whole=False)
+
+
+def read_rows(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """All rows of such a table, each with the number of its ``_change``, or None before the first change."""
+    log = change_log(spark, root, name)
+    return spark.read.parquet(*[e["data"] for e in log]) if log else None
