@@ -15,9 +15,9 @@ BLANK = re.compile(rb"[\t-\r ]")
 BLOCK_BYTES = 1 << 22
 
 
-def byte_blocks(text: str | None, size: int = BLOCK_BYTES) -> Iterator[tuple[int, bytes]]:
+def byte_blocks(text: str | bytes | None, size: int = BLOCK_BYTES) -> Iterator[tuple[int, bytes]]:
     """The UTF-8 bytes of a text in blocks of about ``size`` that end before a blank, each with its offset."""
-    data = (text or "").encode("utf-8", "surrogatepass")
+    data = text.encode("utf-8", "surrogatepass") if isinstance(text, str) else bytes(text or b"")
     at = 0
     while at < len(data):
         cut = BLANK.search(data, at + size) if len(data) - at > size else None

@@ -7,14 +7,15 @@ counts leave over goes to a small model of spelling, which knows every word.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache, partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark import Broadcast, TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark import RDD, Broadcast, TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.llm.common import byte_blocks
@@ -32,6 +33,8 @@ SHARD_BYTES = 24_000_000
 BLOCK_BYTES = 6_000_000
 PIECE_BYTES = 1 << 18
 COMMON = 2000
+SLOTS = 1 << 26
+TURNS = 2
 IS_BLANK = np.zeros(256, bool)
 IS_BLANK[[9, 10, 11, 12, 13, 32]] = True
 GEAR = np.random.default_rng(11).integers(1 << 63, size=256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -54,7 +57,7 @@ def symbol_table() -> np.ndarray:
 SYMBOLS = symbol_table()
 
 
-def gram_codes(text: str | None) -> Iterator[np.ndarray]:
+def gram_codes(text: str | bytes | None) -> Iterator[np.ndarray]:
     """For each byte of a text the code of its symbol and the three before it; blanks come before the first."""
     last = np.zeros(ORDER - 1, np.int32)
     for _, data in byte_blocks(text, PIECE_BYTES):
@@ -66,30 +69,59 @@ def gram_codes(text: str | None) -> Iterator[np.ndarray]:
         last = s[len(s) - ORDER + 1:]
 
 
-def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compresses texts for an exchange; Spark's own compression hardly shrinks prose."""
-    pack = zstandard.ZstdCompressor(level=3).compress
-    for b in batches:
-        yield pa.RecordBatch.from_arrays([b["doc_id"], b["doc"], pa.array([pack((t.as_py() or "").encode("utf-8", "surrogatepass")) for t in b["text"]], pa.binary())], ["doc_id", "doc", "packed"])
+def slot() -> Column:
+    """The slot of a ``doc_id``, one of ``SLOTS``."""
+    return F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(SLOTS))
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts, unpack = np.zeros(GRAMS, np.uint32), zstandard.ZstdDecompressor().decompress
-    for b in batches:
-        for packed in b["packed"]:
-            for codes in gram_codes(unpack(packed.as_py()).decode("utf-8", "surrogatepass")):
-                np.add.at(counts, codes, 1)
-    seen = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen].astype(np.int64))], ["gram", "n"])
+def taken_slots(ids: DataFrame) -> np.ndarray:
+    """One bit for each slot that some ``doc_id`` takes: 8 MB, however many ids there are."""
+    words = (ids.select(slot().alias("slot")).groupBy(F.shiftright("slot", 6).alias("at"))
+             .agg(F.expr("bit_or(shiftleft(1L, cast(slot % 64 AS int)))").alias("bits")).toPandas())
+    bits = np.zeros(SLOTS // 64, "<i8")
+    bits[words["at"].to_numpy(np.int64)] = words["bits"]
+    return bits.view(np.uint8)
+
 
+def _packed(taken: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Compresses the texts in taken slots for an exchange; Spark's own compression hardly shrinks prose."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packed = zstandard.ZstdCompressor(level=3).compress
+        for b in batches:
+            at = b["slot"].to_numpy()
+            rows = np.flatnonzero(taken.value[at >> 3] >> (at & 7) & 1)
+            yield pa.RecordBatch.from_arrays([b["doc_id"].take(rows), b["doc"].take(rows), pa.array([packed(b["text"][k].as_py() or b"") for k in rows.tolist()], pa.binary())], ["doc_id", "doc", "packed"])
+    return pack
+
+
+def gram_counts(texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The codes of all grams in some texts and how often each occurs."""
+    def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        code, place = np.unique(np.concatenate([c for c, _ in parts]), return_inverse=True)
+        return code, np.bincount(place, np.concatenate([n for _, n in parts]), len(code)).astype(np.int64)
+
+    total, held, size = (np.zeros(0, np.int32), np.zeros(0, np.int64)), [], 0
+    for text in texts:
+        for codes in gram_codes(text):
+            held.append(codes)
+            size += len(codes)
+            if size >= PIECE_BYTES:
+                total, held, size = merged([total, np.unique(np.concatenate(held), return_counts=True)]), [], 0
+    return merged([total, np.unique(np.concatenate(held), return_counts=True)]) if held else total
 
-def spelling(texts: DataFrame) -> np.ndarray:
-    """Interpolated modified Kneser-Ney model of how ``packed`` texts spell: minus the log probability of each gram's last symbol.
+
+def spelling(texts: RDD, spark: SparkSession) -> np.ndarray:
+    """Interpolated modified Kneser-Ney model of how the trusted ones of ``(doc, packed, good)`` spell: minus the log probability of each gram's last symbol.
 
     For each order the counts are joined with the sums of their contexts, in Spark, partitioned by context. The
     alphabet has 64 symbols, so this part of the model has at most 64**4 entries (32 MB); only it comes to the driver.
     """
-    grams = texts.select("packed").mapInArrow(_count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).checkpoint()
+    def counted(rows: Iterator[tuple]) -> Iterator[tuple[int, int]]:
+        unpack = zstandard.ZstdDecompressor().decompress
+        code, n = gram_counts(unpack(packed) for _, packed, good in rows if good)
+        return zip(code.tolist(), n.tolist())
+
+    grams = spark.createDataFrame(texts.mapPartitions(counted), "gram long, n long", verifySchema=False).groupBy("gram").agg(F.sum("n").alias("n")).checkpoint()
     orders = []
     for order in range(ORDER, 0, -1):
         if order < ORDER:  # below the top order a gram counts once for each symbol seen before it
@@ -138,14 +170,15 @@ def _common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often = n * COMMON >= n.sum()
         return pa.RecordBatch.from_arrays([pa.array(np.r_[-1, word[often].astype(np.int64)]), pa.array(np.r_[len(data), n[often]])], ["word", "n"])
 
-    held, size, unpack = [], 0, zstandard.ZstdDecompressor().decompress
+    held, size = [], 0
     for b in batches:
-        for packed in b["packed"]:
-            held.append(unpack(packed.as_py()))
-            size += len(held[-1])
-            if size >= PIECE_BYTES:
-                yield counted(b" ".join(held))
-                held, size = [], 0
+        for text in b["text"]:
+            for _, piece in byte_blocks(text.as_py(), PIECE_BYTES):
+                held.append(piece)
+                size += len(piece)
+                if size >= PIECE_BYTES:
+                    yield counted(b" ".join(held))
+                    held, size = [], 0
     if size:
         yield counted(b" ".join(held))
 
@@ -175,23 +208,33 @@ def _planes(x: np.ndarray) -> bytes:
     return np.ascontiguousarray(x).view(np.uint8).reshape(len(x), x.itemsize).T.tobytes()
 
 
-def packed_pairs(key: np.ndarray, doc: np.ndarray, n: np.ndarray, nats: np.ndarray) -> bytes:
-    """Sorted pairs of a block of documents, small enough to be exchanged."""
-    low, code = np.unique((key & np.uint64(0xFFFFFFFF)).astype(np.uint32), return_inverse=True)
-    columns = [np.diff((key >> HALF).astype(np.uint32), prepend=np.uint32(0)), code.astype(np.uint32), doc.astype(np.uint32), n.astype(np.uint32), nats.astype(np.float16), np.diff(low, prepend=np.uint32(0))]
-    return zstandard.ZstdCompressor(level=3).compress(np.array([len(key), len(low)], np.int64).tobytes() + b"".join(map(_planes, columns)))
+def packed_pairs(key: np.ndarray, doc: np.ndarray, n: np.ndarray, nats: np.ndarray, trusted: int) -> bytes:
+    """Pairs of a block of documents, sorted by pair and document, small enough to be exchanged.
+
+    The first ``trusted`` documents of the block are the trusted ones; of ``nats`` only theirs is kept, once for each pair.
+    """
+    first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+    low, code = np.unique((key[first] & np.uint64(0xFFFFFFFF)).astype(np.uint32), return_inverse=True)
+    nats = nats[first[doc[first] < trusted]].astype(np.float16)
+    columns = [np.diff((key[first] >> HALF).astype(np.uint32), prepend=np.uint32(0)), code.astype(np.uint32), np.diff(np.r_[first, len(key)]).astype(np.uint32),
+               doc.astype(np.uint32), n.astype(np.uint32), np.diff(low, prepend=np.uint32(0)), nats]
+    return zstandard.ZstdCompressor(level=3).compress(np.array([len(first), len(key), len(low), len(nats), trusted], np.int64).tobytes() + b"".join(map(_planes, columns)))
 
 
 def unpacked_pairs(data: bytes) -> tuple[np.ndarray, ...]:
+    """The pairs, documents and numbers, and the nats, which are 0 for documents that aren't trusted."""
     raw = zstandard.ZstdDecompressor().decompress(data)
-    rows, words = np.frombuffer(raw, np.int64, 2).tolist()
-    at, out = 16, []
-    for kind, n in ((np.uint32, rows),) * 4 + ((np.float16, rows), (np.uint32, words)):
+    pairs, rows, words, known, trusted = np.frombuffer(raw, np.int64, 5).tolist()
+    at, out = 40, []
+    for kind, n in ((np.uint32, pairs),) * 3 + ((np.uint32, rows),) * 2 + ((np.uint32, words), (np.float16, known)):
         size = np.dtype(kind).itemsize
         out.append(np.ascontiguousarray(np.frombuffer(raw, np.uint8, n * size, at).reshape(size, n).T).view(kind).reshape(n))
         at += n * size
-    high, low = np.cumsum(out[0], dtype=np.uint32), np.cumsum(out[5], dtype=np.uint32)
-    return high.astype(np.uint64) << HALF | low[out[1]], out[2].astype(np.int64), out[3].astype(np.int64), out[4].astype(np.float64)
+    high, code, many, doc, n, low, some = out
+    key = np.cumsum(high, dtype=np.uint32).astype(np.uint64) << HALF | np.cumsum(low, dtype=np.uint32)[code]
+    nats = np.zeros(pairs)
+    nats[doc[np.cumsum(many) - many] < trusted] = some
+    return np.repeat(key, many), doc.astype(np.int64), n.astype(np.int64), np.where(doc < trusted, np.repeat(nats, many), 0)
 
 
 class PairCounts:
@@ -233,19 +276,25 @@ class PairCounts:
         return np.bincount(doc, np.where(seen, -np.log(np.maximum(p, 1e-9)), 0) * times)
 
 
-def costs(texts: DataFrame, often: dict[int, int], table: Broadcast) -> DataFrame:
-    """``doc``, ``nats`` (minus the log probability of the text) and ``good`` of ``packed`` texts that aren't empty.
+def free_shuffle(rdd: RDD) -> None:
+    """Deletes the shuffled files behind an RDD, which Spark keeps for as long as the driver knows it. Used again, it is computed again."""
+    rdd._jrdd.rdd().cleanShuffleDependencies(True)
+
+
+def write_costs(texts: RDD, others: list[RDD], often: dict[int, int], table: Broadcast, spark: SparkSession, folder: str) -> None:
+    """Writes ``doc``, ``_nats`` (minus the log probability of the text) and ``_good`` of those ``(doc, text, good)`` that aren't empty.
 
     Every document's word pairs go to the shards of the pair table, summed up and packed by blocks of documents.
-    There the trusted ones are counted and all are looked up; one sum for each document comes back. ``often``
-    has the most common words and, under -1, the bytes of all texts.
+    There the trusted ones are counted and all are looked up; one sum for each document comes back. ``texts``
+    has all trusted documents. ``others`` are looked up one after another, so that only one's pairs take up disk.
+    ``often`` has the most common words and, under -1, the bytes of all texts.
     """
-    spark, often = texts.sparkSession, dict(often)
+    often = dict(often)
     shards = max(12, -(-often.pop(-1, 0) // SHARD_BYTES))
     common = np.array(sorted({0, *often}), np.uint64)
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unpack, number = zstandard.ZstdDecompressor().decompress, TaskContext.get().partitionId() << 32
+    def send(turn: int, rows: Iterator[tuple]) -> Iterator[tuple]:
+        number = turn << 56 | TaskContext.get().partitionId() << 32
         docs, good, pieces, owners, size, parts, nats = [], [], [], [], 0, [], []
 
         def read() -> None:
@@ -253,10 +302,15 @@ def costs(texts: DataFrame, often: dict[int, int], table: Broadcast) -> DataFram
             parts.append((np.array(owners, np.int32)[piece], before.astype(np.uint32), word.astype(np.uint32), cost.astype(np.float32)))
             nats.append((np.array(owners), whole))
 
-        def block() -> pa.RecordBatch:
+        def block() -> Iterator[tuple]:
             doc, before, word, cost = map(np.concatenate, zip(*parts))
-            trusted, rows = np.array(good), []
-            cost = np.where(trusted[doc], np.maximum(cost, np.float32(0.01)), np.float32(0))
+            trusted = np.array(good)
+            ranked = np.argsort(~trusted, kind="stable")  # the trusted ones come first
+            if not trusted[:trusted.sum()].all():
+                doc = np.argsort(ranked)[doc].astype(np.int32)
+                order = np.argsort(doc, kind="stable")
+                doc, before, word, cost = doc[order], before[order], word[order], cost[order]
+            cost = np.maximum(cost, np.float32(0.01))
             usual = np.isin(before, common)
             for spread, rest in ((0, ~usual), (1, usual)):
                 first, second = (word, before) if spread else (before, word)
@@ -267,44 +321,39 @@ def costs(texts: DataFrame, often: dict[int, int], table: Broadcast) -> DataFram
                 n = np.diff(np.r_[new, len(key)])
                 key, d, c = key[new], d[new], c[new]
                 cuts = np.searchsorted((key >> HALF) * np.uint64(shards) >> HALF, np.arange(shards + 1, dtype=np.uint64))
-                rows += [(k, number, spread, packed_pairs(key[a:b], d[a:b], n[a:b], c[a:b])) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
+                yield from ((k, (number, spread, packed_pairs(key[a:b], d[a:b], n[a:b], c[a:b], int(trusted.sum())))) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a)
             whole = np.bincount(np.concatenate([o for o, _ in nats]), np.concatenate([x for _, x in nats]), len(docs))
-            rows.append((number % shards, number, 2, np.array(docs, np.int64).tobytes() + whole.tobytes() + trusted.tobytes()))
-            return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), (pa.int32(), pa.int64(), pa.int32(), pa.binary()))], ["shard", "block", "kind", "data"])
+            yield number % shards, (number, 2, np.array(docs, np.int64)[ranked].tobytes() + whole[ranked].tobytes() + trusted[ranked].tobytes())
 
         held = 0
-        for b in batches:
-            for doc, packed, trust in zip(b["doc"].to_pylist(), b["packed"], b["good"].to_pylist()):
-                data = unpack(packed.as_py())
-                if not data:
-                    continue
-                docs.append(doc)
-                good.append(bool(trust))
-                for _, piece in byte_blocks(data.decode("utf-8", "surrogatepass"), PIECE_BYTES):
-                    pieces.append(piece)
-                    owners.append(len(docs) - 1)
-                    size += len(piece)
-                    if size >= PIECE_BYTES:
-                        read()
-                        held, size, pieces, owners = held + size, 0, [], []
-                if held >= BLOCK_BYTES:
-                    if pieces:
-                        read()
-                    yield block()
-                    number += 1
-                    docs, good, pieces, owners, size, parts, nats, held = [], [], [], [], 0, [], [], 0
+        for doc, data, trust in rows:
+            if not data:
+                continue
+            docs.append(doc)
+            good.append(bool(trust))
+            for _, piece in byte_blocks(data, PIECE_BYTES):
+                pieces.append(piece)
+                owners.append(len(docs) - 1)
+                size += len(piece)
+                if size >= PIECE_BYTES:
+                    read()
+                    held, size, pieces, owners = held + size, 0, [], []
+            if held >= BLOCK_BYTES:
+                if pieces:
+                    read()
+                yield from block()
+                number += 1
+                docs, good, pieces, owners, size, parts, nats, held = [], [], [], [], 0, [], [], 0
         if pieces:
             read()
         if docs:
-            yield block()
+            yield from block()
 
-    # Both passes read the same exchange.
-    dealt = (texts.mapInArrow(send, "shard int, block long, kind int, data binary").rdd
-             .map(lambda r: (r[0], (r[1], r[2], bytes(r[3])))).partitionBy(shards, int))
+    dealt = texts.mapPartitions(partial(send, 0)).partitionBy(shards, int)
 
     def held_by(rows) -> tuple[list, list[PairCounts]]:
         rows = [r for _, r in rows]
-        return rows, [PairCounts([d for _, kind, d in rows if kind == spread], bool(spread)) for spread in (0, 1)]
+        return rows, [PairCounts([d for number, kind, d in rows if kind == spread and not number >> 56], bool(spread)) for spread in (0, 1)]
 
     def summed(rows):
         _, counts = held_by(rows)
@@ -312,20 +361,26 @@ def costs(texts: DataFrame, often: dict[int, int], table: Broadcast) -> DataFram
         yield once, twice, counts[1].before, counts[1].total, counts[1].kinds
 
     found = dealt.mapPartitions(summed).collect()
+    free_shuffle(texts)
     once, twice = sum(x[0] for x in found), sum(x[1] for x in found)
     discount = once / (once + 2 * twice) if once and twice else 0.75
     before, place = np.unique(np.concatenate([x[2] for x in found]), return_inverse=True)
     total, kinds = (np.bincount(place, np.concatenate([x[k] for x in found]), len(before)) for k in (3, 4))
 
-    def looked_up(rows):
+    def looked_up(turn, rows):
         rows, counts = held_by(rows)
         at = np.searchsorted(before, counts[1].before)
         counts[1].total, counts[1].kinds = total[at], kinds[at]
-        for block, kind, data in rows:
-            if kind == 2:
-                yield block, (None, data)
-                continue
-            gain = counts[kind].gains(data, discount)
+        rows = sorted((r for r in rows if r[0] >> 56 == turn), key=lambda r: r[:2])
+        for block, parts in groupby(rows, lambda r: r[0]):
+            gain = np.zeros(0)
+            for _, kind, data in parts:
+                if kind == 2:
+                    yield block, (None, data)
+                    continue
+                more = counts[kind].gains(data, discount)
+                gain, more = (gain, more) if len(gain) >= len(more) else (more, gain)
+                gain[:len(more)] += more
             docs = np.flatnonzero(gain)
             yield block, (docs.astype(np.uint32).tobytes(), gain[docs].astype(np.float32).tobytes())
 
@@ -339,8 +394,13 @@ def costs(texts: DataFrame, often: dict[int, int], table: Broadcast) -> DataFram
                 nats[np.frombuffer(docs, np.uint32)] += np.frombuffer(gain, np.float32)
         return zip(np.frombuffer(data, np.int64, n).tolist(), np.maximum(nats, 0).tolist(), np.frombuffer(data, bool, n, 16 * n).tolist())
 
-    rows = dealt.mapPartitions(looked_up).groupByKey(shards).flatMap(added)
-    return spark.createDataFrame(rows, "doc long, nats double, good boolean", verifySchema=False).groupBy("doc").agg(F.min("nats").alias("_nats"), F.max("good").alias("_good"))
+    for turn, more in enumerate([None, *others]):
+        new = more and more.mapPartitions(partial(send, turn)).partitionBy(shards, int)
+        rows = (dealt.union(new) if new else dealt).mapPartitions(partial(looked_up, turn)).groupByKey(shards).flatMap(added)
+        (spark.createDataFrame(rows, "doc long, nats double, good boolean", verifySchema=False).groupBy("doc")
+         .agg(F.min("nats").alias("_nats"), F.max("good").alias("_good")).write.mode("append").parquet(folder))
+        if new:
+            free_shuffle(new)
 
 
 def language() -> Column:
@@ -361,14 +421,27 @@ def rated(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE, margin
     trusted = (labels.groupBy("doc_id").agg(F.min("quality").alias("q"), F.max("toxic").alias("t")).where("q = 1 and t = 0")
                .select(F.col("doc_id").cast("long"), F.lit(True).alias("good")))
     spark, key = docs.sparkSession, F.xxhash64("doc_id", "text")
-    packed = docs.select(F.col("doc_id").cast("long"), key.alias("doc"), "text").mapInArrow(_packed, "doc_id long, doc long, packed binary")
-    often = packed.select("packed").mapInArrow(_common, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n")).limit(COMMON).collect()
-    # As stored tables their sizes are known when the joins with them are planned; texts move only if they are large.
+    often = docs.select(F.col("text").cast("binary")).mapInArrow(_common, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n")).limit(COMMON).collect()
     folder = work_path(spark, "quality", uuid.uuid4().hex)
     trusted.write.parquet(f"{folder}/trusted")
-    texts = packed.join(spark.read.parquet(f"{folder}/trusted"), "doc_id", "left")
-    model = spark.sparkContext.broadcast(spelling(texts.where("good")))
-    costs(texts, {r["word"]: r["n"] for r in often}, model).write.parquet(f"{folder}/costs")
+    trusted = spark.read.parquet(f"{folder}/trusted")
+    # Only texts that may be trusted move to learn whether they are; both models read the same exchange.
+    taken = spark.sparkContext.broadcast(taken_slots(trusted))
+    texts = docs.select(F.col("doc_id").cast("long"), key.alias("doc"), slot().alias("slot"), F.col("text").cast("binary").alias("text"))
+    moved = (texts.mapInArrow(_packed(taken), "doc_id long, doc long, packed binary")
+             .join(trusted.hint("merge"), "doc_id", "left").select("doc", "packed", "good").rdd)
+    model = spark.sparkContext.broadcast(spelling(moved, spark))
+
+    def untaken(rows: Iterator[tuple]) -> Iterator[tuple]:
+        bits = taken.value
+        return ((doc, text, False) for doc, at, text in rows if not bits[at >> 3] >> (at & 7) & 1)
+
+    def unpacked(rows: Iterator[tuple]) -> Iterator[tuple]:
+        unpack = zstandard.ZstdDecompressor().decompress
+        return ((doc, unpack(packed), good) for doc, packed, good in rows)
+
+    others = [texts.where(F.col("slot") % TURNS == k).select("doc", "slot", "text").rdd.mapPartitions(untaken) for k in range(TURNS)]
+    write_costs(moved.mapPartitions(unpacked), others, {r["word"]: r["n"] for r in often}, model, spark, f"{folder}/costs")
     lang, size = language(), F.coalesce(F.octet_length("text"), F.lit(0))
     rows = (docs.withColumns({"_doc": key, "_lang": lang, "_bytes": size})
             .join(spark.read.parquet(f"{folder}/costs").withColumnRenamed("doc", "_doc"), "_doc", "left").withColumn("_nats", F.coalesce("_nats", F.lit(0.0))))

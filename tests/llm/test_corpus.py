@@ -165,6 +165,29 @@ def test_more_trusted_text_teaches_more_word_pairs(spark, docs):
     assert many[100] < 0.8 * many[101] and many[100] < 0.8 * few[100]
 
 
+def test_quality_frees_the_pairs_of_texts_that_are_not_trusted(spark, docs):
+    r = random.Random(5)
+    df = docs([(k, " ".join("".join(r.choice("abcdefgh") for _ in range(7)) for _ in range(20_000))) for k in range(20)])
+    labels = spark.createDataFrame([(0, 1, 0)], "doc_id long, quality int, toxic int")
+
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {f.getName(): f.length() for f in map(files.apply, range(files.length())) if f.getName().startswith("shuffle")}
+
+    old = shuffled()
+    assert quality.rated(df, labels).count() == 20
+    assert sum(n for name, n in shuffled().items() if name not in old) < 1_000_000  # the texts have 3.2 MB
+
+
+def test_quality_tells_trusted_documents_from_others_in_their_slot(spark, docs, monkeypatch):
+    r = random.Random(6)
+    df = docs([(k, " ".join(r.choice(["ta", "remi", "son", "elna", "ver"]) for _ in range(60))) for k in range(90)])
+    labels = spark.createDataFrame([(k, k % 2, 0) for k in range(90)], "doc_id long, quality int, toxic int")
+    expected = {x.doc_id: x.perplexity for x in quality.rated(df, labels).collect()}
+    monkeypatch.setattr(quality, "SLOTS", 64)
+    assert {x.doc_id: x.perplexity for x in quality.rated(df, labels).collect()} == pytest.approx(expected)
+
+
 def test_licences(docs):
     s = licenses.SENTENCES
     mit = "/*\n * " + s["mit-grant"].replace("copy of", "copy\n * of") + "\n *\n * " + s["mit-keep-notice"] + "\n */"
