@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import os
-import re
 import struct
 import zlib
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 from unicodedata import is_normalized
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,69 +19,111 @@ from pyspark.sql import functions as F
 from churnlens.llm.common import byte_blocks, running_total
 
 MOST_WORDS = 500_000
+BLOCK_BYTES = 1 << 21
 # Byte-level vocabularies write bytes that don't print as the characters from U+0100 on.
 BYTE_NAMES = {b: 256 + k for k, b in enumerate([*range(33), *range(127, 161), 173])}
-# ASCII marks but the apostrophe, from a letter to the word's end.
-MARK = rb"[!-&(-/:-@\[-`{-~]"
-END_MARK = re.compile(MARK + rb"(?:(?<=[a-z].)|(?<=\xc3[\x80-\x96\x98-\xb6\xb8-\xbf].))" + MARK + rb"*(?=[\t-\r ]|$)")
+IS_BLANK, IS_MARK, IS_LETTER, IS_LATIN = (np.isin(np.arange(256), list(b)) for b in (
+    b"\t\n\v\f\r ",
+    b"!\"#$%&()*+,-./:;=?@[\\]^_`{}~",  # not the apostrophe, which may begin a token, nor what special tokens hold
+    bytes(range(97, 123)),
+    bytes({*range(128, 192)} - {0x97, 0xB7})))  # after 0xC3, a letter of Latin-1
+
+
+@lru_cache(maxsize=2)
+def loaded(path: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
 
 
 class WordIds(dict):
-    """Token ids of words as little-endian 32-bit numbers, encoded once per worker while they fit.
+    """Token ids of words as little-endian 32-bit numbers, kept for the words met last.
 
     The tokenizer lower-cases, and parts marks from letters before it looks for tokens. Doing both first leaves
     far fewer different words and the same ids.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
         super().__init__()
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer = loaded(path)
+        self.older: dict[bytes, bytes] = {}
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= MOST_WORDS:
+        if len(self) >= MOST_WORDS // 2:  # words not met again until the next time are forgotten
+            self.older = dict(self)
             self.clear()
+        packed = self.older.pop(word, None)
+        if packed is None:
+            ids = self.tokenized(word)
+            packed = struct.pack(f"<{len(ids)}I", *ids)
+        self[word] = packed
+        return packed
+
+    def tokenized(self, word: bytes) -> list[int]:
+        if word.isalpha() and word.islower():  # ASCII
+            return [t.id for t in self.tokenizer.model.tokenize(word.decode())]
         text = word.decode("utf-8", "replace")
         if text.isalpha() and text == text.lower() and is_normalized("NFC", text):
             # Only letters: the steps before the model leave them whole and rename their bytes.
-            ids = [t.id for t in self.tokenizer.model.tokenize(word.decode("latin-1").translate(BYTE_NAMES))]
-        else:
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        self[word] = packed = struct.pack(f"<{len(ids)}I", *ids)
-        return packed
-
-    def encode(self, data: bytes) -> bytes:
-        plain = data if b"<|" in data else END_MARK.sub(rb" \g<0>", data.lower())  # special tokens keep their case
-        return b"".join(map(self.__getitem__, plain.split()))
-
-
-@lru_cache(maxsize=2)
-def word_ids(path: str) -> WordIds:
-    return WordIds(path)
-
-
-def cut_tokens(text: str | None, ids: WordIds, capacity: int, end_id: int) -> Iterator[bytes]:
-    """The ids of a text and ``end_id``, in pieces of ``capacity``; only the last may be shorter."""
-    held, size = b"", 4 * capacity
-    for _, data in byte_blocks(text):
-        held += ids.encode(data)
-        whole = (len(held) - 1) // size * size if held else 0
-        yield from (held[at:at + size] for at in range(0, whole, size))
-        held = held[whole:]
-    held += end_id.to_bytes(4, "little")
-    yield from (held[at:at + size] for at in range(0, len(held), size))
+            return [t.id for t in self.tokenizer.model.tokenize(word.decode("latin-1").translate(BYTE_NAMES))]
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each text. Every different word of all the texts is looked up once."""
+        # Special tokens keep their case.
+        b = np.frombuffer(b" ".join([b" ", *(t if b"<|" in t else t.lower() for t in texts)]), np.uint8)
+        full = ~IS_BLANK[b]
+        begins = full & np.r_[False, ~full[:-1]]
+        marks = np.flatnonzero(IS_MARK[b])
+        last = b[marks - 1]
+        begins[marks[IS_LETTER[last] | IS_LATIN[last] & (b[marks - 2] == 0xC3)]] = True
+        letters, starts = b[full], np.flatnonzero(begins[full])
+        words = pa.Array.from_buffers(pa.binary(), len(starts), [
+            None, pa.py_buffer(np.r_[starts, len(letters)].astype(np.int32)), pa.py_buffer(letters)]).dictionary_encode()
+        known = [self[word] for word in words.dictionary.to_numpy(zero_copy_only=False)]
+        size = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        word = words.indices.to_numpy()
+        upto = np.r_[0, np.cumsum(size[word])]
+        place = np.repeat((np.cumsum(size) - size)[word] - upto[:-1], size[word]) + np.arange(upto[-1])
+        ids = np.frombuffer(b"".join(known), "<u4")[place]
+        cuts = upto[np.searchsorted(np.flatnonzero(begins), np.cumsum([2, *(len(t) + 1 for t in texts)]))]
+        return [ids[a:b].tobytes() for a, b in pairwise(cuts)]
+
+
+def encoded(texts: Iterable[str | None], ids: WordIds) -> Iterator[tuple[bytes, bool]]:
+    """The ids of texts in blocks, each with whether its text ends there. Short texts are encoded together."""
+    held, ends, size = [], [], 0
+    for text in texts:
+        blocks = [data for _, data in byte_blocks(text, BLOCK_BYTES)] or [b""]
+        for k, data in enumerate(blocks, 1):
+            held.append(data)
+            ends.append(k == len(blocks))
+            size += len(data)
+            if size >= BLOCK_BYTES:
+                yield from zip(ids.encode(held), ends)
+                held, ends, size = [], [], 0
+    yield from zip(ids.encode(held), ends)
+
+
+def cut_tokens(texts: Iterable[str | None], ids: WordIds, capacity: int, end_id: int) -> Iterator[list[bytes]]:
+    """For each text its ids and ``end_id``, in pieces of ``capacity``; only the last may be shorter."""
+    held, size = [], 4 * capacity
+    for data, ends in encoded(texts, ids):
+        held.append(data)
+        if ends:
+            whole, held = b"".join([*held, end_id.to_bytes(4, "little")]), []
+            yield [whole[at:at + size] for at in range(0, len(whole), size)]
 
 
 def pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, with_ids: bool) -> DataFrame:
     """One row per piece of each document: ``doc_id, piece, start, length, ids_crc32`` and, if asked for, ``ids``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = word_ids(tokenizer)
+        ids = WordIds(tokenizer)  # for this task alone: workers live on, and later stages need their memory
         for b in batches:
             rows = []
-            for doc_id, text in zip(b["doc_id"].to_pylist(), b["text"]):
-                rows += [(doc_id, k, k * capacity, len(p) // 4, zlib.crc32(p), p if with_ids else None)
-                         for k, p in enumerate(cut_tokens(text.as_py(), ids, capacity, end_id))]
+            texts = (text.as_py() for text in b["text"])
+            for doc_id, cut in zip(b["doc_id"].to_pylist(), cut_tokens(texts, ids, capacity, end_id)):
+                rows += [(doc_id, k, k * capacity, len(p) // 4, zlib.crc32(p), p if with_ids else None) for k, p in enumerate(cut)]
             columns = list(zip(*rows)) or [()] * 6
             kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
             names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"][:5 + with_ids]

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
@@ -45,6 +46,37 @@ def test_packing_is_exact_and_gapless(odd):
     assert len(sequences) <= 1 + -(-sum(r.length for r in got) // 256)
 
 
+def test_texts_are_encoded_together_and_words_once():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    signs = ["a", "É", "ß", "s", "'s", "'", "-", ".", "=", "<", "<|endoftext|>", " ", "\n", "\x1c", "\u0301", "\u0338", "\u2026", "1", "日", "THE"]
+    r, asked = random.Random(7), Counter()
+    texts = [None, "", " ", *("".join(r.choice(signs) for _ in range(r.randrange(12))) for _ in range(3000))]
+
+    class Counted(packing.WordIds):
+        def __getitem__(self, word):
+            asked[word] += 1
+            return super().__getitem__(word)
+
+    got = list(packing.cut_tokens(texts, Counted(path), 5, 1))
+    whole = Tokenizer.from_file(path)
+    for text, pieces in zip(texts, got, strict=True):
+        ids = np.array([*whole.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
+        assert pieces == [ids[s:s + 5].tobytes() for s in range(0, len(ids), 5)]
+    assert set(asked.values()) == {1}
+
+
+def test_workers_keep_no_words_after_packing(odd):
+    def held(batches):
+        import gc
+
+        for b in batches:
+            yield pa.RecordBatch.from_pydict({"n": [sum(len(x) for x in gc.get_objects() if type(x).__name__ == "WordIds")]})
+
+    df, _ = odd
+    packing.pack(df).collect()
+    assert df.sparkSession.range(0, 64, 1, 8).mapInArrow(held, "n long").agg({"n": "sum"}).first()[0] == 0
+
+
 def test_best_fit_equals_one_by_one():
     r = random.Random(5)
     for _ in range(50):
