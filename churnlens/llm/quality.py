@@ -30,7 +30,7 @@ QUANTILE = 0.99
 MARGIN = 1.15
 PRIOR_BYTES = 100
 SHARD_BYTES = 24_000_000
-BLOCK_BYTES = 6_000_000
+BLOCK_BYTES = 3_000_000
 PIECE_BYTES = 1 << 18
 COMMON = 2000
 SLOTS = 1 << 26
